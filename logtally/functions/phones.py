@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's Python helpers to executors by value, so the UDF below
+# runs even where the package is installed on the driver only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Number prefixes that get a bucket of their own; every other prefix,
 # including ones with spaces, '+' or non-ASCII digits, goes to OTHER_BUCKET.
 PREFIX_BUCKETS = {"137": 0, "138": 1, "139": 2}
