@@ -220,6 +220,24 @@ WHERE rtrim(line, ' ') <> '' GROUP BY line HAVING count(*) >= 2
 """
 
 
+def copy_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the notes to a fresh folder under the session's checkpoint folder; return the copy's lines.
+
+    The copy is counted against the input before it is returned.
+    """
+    import uuid
+
+    from logtally.session import checkpoint_dir
+    from logtally.sources.sinks import copy_lines as copy_to
+
+    target = f"{checkpoint_dir(spark).rstrip('/')}/copy-lines-{uuid.uuid4().hex}"
+    copy_to(_notes(spark, folder).select("line"), target)
+    return spark.read.text(target).select(F.col("value").alias("line"))
+
+
+COPY_LINES_SQL = "SELECT line FROM text_lines"
+
+
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Files under the notes folder tree (hidden names skipped) with line and byte counts.
 
