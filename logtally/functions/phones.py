@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's Python helpers to executors by value, so the UDF below
 # runs even where the package is installed on the driver only.
@@ -62,7 +63,7 @@ def tidy_phone_text(phone: str | None) -> str | None:
     return text
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def tidy_phone(phones: pd.Series) -> pd.Series:
     """Vectorised :func:`tidy_phone_text`.
 

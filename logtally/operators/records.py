@@ -23,7 +23,7 @@ RECORD_COLUMNS = [
 
 
 def _pick(records: DataFrame, columns: list[str] | None, latest: bool) -> DataFrame:
-    cols = [c for c in (columns or RECORD_COLUMNS) if c != "record_id"]
+    cols = [c for c in (columns or records.columns) if c != "record_id"]
     payload = [c for c in cols if c != "arrived"] + ["arrived"]
     chooser = F.max_by if latest else F.min_by
     picked = records.groupBy("record_id").agg(chooser(F.struct(*payload), "arrived").alias("_v"))

@@ -36,8 +36,8 @@ def lines_from_text(spark: SparkSession, path: str, recursive: bool = False) ->
     what gives lines their numbers; a single file must fit in a task's
     memory.  A final line ending does not make an extra empty line.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", str(recursive).lower())
-             .text(path).select(F.input_file_name().alias("path"), F.make_valid_utf8("value").alias("text")))
+    files = (spark.read.option("recursiveFileLookup", str(recursive).lower())
+             .text(path, wholetext=True).select(F.input_file_name().alias("path"), F.make_valid_utf8("value").alias("text")))
     body = F.regexp_replace("text", r"(\r\n|\r|\n)\z", "")
     pieces = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r\n|\r|\n", -1))
     return files.select("path", F.posexplode(pieces).alias("_i", "line")).select(
