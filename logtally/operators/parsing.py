@@ -61,17 +61,35 @@ def _split(lines: DataFrame, extra: list[str]) -> DataFrame:
     return lines.select(*keep, split_fields("line", TAB).alias("_f"))
 
 
+def _behind_barrier(staged: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Evaluate ``fields`` once per row, in a one-row generator.
+
+    A filter on a derived column would otherwise be pushed below the
+    projection and re-evaluate the line split once per reference; filters
+    on a generator's output stay above it.
+    """
+    packed = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in fields.items()])))
+    return staged.select(*keep, packed)
+
+
 def _finish(parsed: DataFrame, available: dict[str, Column], columns: list[str] | None,
             dedupe: bool) -> Parsed:
     wanted = list(columns or available)
     picked = list(wanted)
     if dedupe:
         picked = [c for c in LINE_KEY if c not in wanted] + picked
-    records = parsed.filter(F.col("reason").isNull()).select(*[available[c].alias(c) for c in picked])
-    quarantine = parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    keys = [c for c in picked if c in LINE_KEY]
+    derived = {c: available[c] for c in picked if c not in LINE_KEY}
+    derived["reason"] = F.col("reason")
+    records = (_behind_barrier(parsed, keys, derived)
+               .filter(F.col("reason").isNull()).select(*picked))
+    quarantine = (_behind_barrier(parsed, ["path", "line_no", "line"], {"reason": F.col("reason")})
+                  .filter(F.col("reason").isNotNull()))
     if dedupe:
-        records = records.dropDuplicates(LINE_KEY).select(*wanted)
-        quarantine = quarantine.dropDuplicates(LINE_KEY)
+        # Repeated loads of a line are equal in every derived column, so a
+        # hash-based distinct on the narrow rows removes them.
+        records = records.distinct().select(*wanted)
+        quarantine = quarantine.distinct()
     return Parsed(records, quarantine)
 
 
