@@ -4,8 +4,8 @@
   row with the greatest tie-break key; it is a grouped ``max`` of a struct,
   which aggregates partially before the shuffle.
 * :func:`extreme_distinct` picks the rows for the n smallest (or largest)
-  distinct values: one row per value first, then a ``TakeOrderedAndProject``
-  that keeps n rows per task before the final merge.
+  distinct values: the values by a top-k over a hash distinct, then only
+  the rows holding them.
 * :func:`top_n_per_group` ranks within groups; Spark inserts a partial
   ``WindowGroupLimit`` before the shuffle, so at most n rows per group and
   task cross it, however large a group is.
@@ -30,10 +30,17 @@ def one_per_value(df: DataFrame, value: str, prefer: list[str]) -> DataFrame:
 
 
 def extreme_distinct(df: DataFrame, value: str, n: int, prefer: list[str], ascending: bool = True) -> DataFrame:
-    """Rows for the ``n`` smallest (or largest) distinct ``value``s, one row each."""
-    one = one_per_value(df, value, prefer)
+    """Rows for the ``n`` smallest (or largest) distinct ``value``s, one row each.
+
+    The n values are found first, from a hash distinct of the one column
+    and a top-k; the rows are then semi-joined against those values, a
+    broadcast of at most n rows, so only rows carrying a chosen value reach
+    the one-row-per-value step.
+    """
     order = F.col(value).asc() if ascending else F.col(value).desc()
-    return one.orderBy(order).limit(n)
+    chosen = df.select(value).distinct().orderBy(order).limit(n)
+    candidates = df.join(F.broadcast(chosen), value, "left_semi").select(*df.columns)
+    return one_per_value(candidates, value, prefer).orderBy(order).limit(n)
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,

@@ -26,7 +26,7 @@ from logtally.operators.records import current_versions
 from logtally.session import checkpoint_dir
 from logtally.sources import sinks
 from logtally.sources.tables import distinct_lines
-from logtally.sources.text import read_lines
+from logtally.sources.text import numbered_lines, read_lines, read_totals
 
 
 def lines_from_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -36,12 +36,7 @@ def lines_from_text(spark: SparkSession, path: str, recursive: bool = False) ->
     what gives lines their numbers; a single file must fit in a task's
     memory.  A final line ending does not make an extra empty line.
     """
-    files = (spark.read.option("recursiveFileLookup", str(recursive).lower())
-             .text(path, wholetext=True).select(F.input_file_name().alias("path"), F.make_valid_utf8("value").alias("text")))
-    body = F.regexp_replace("text", r"(\r\n|\r|\n)\z", "")
-    pieces = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\r\n|\r|\n", -1))
-    return files.select("path", F.posexplode(pieces).alias("_i", "line")).select(
-        "path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    return numbered_lines(spark, path, recursive)
 
 
 def _write_quarantine(quarantine: DataFrame, path: str | None) -> None:
@@ -163,13 +158,13 @@ def lowest_totals_job(totals_lines: DataFrame, output: str, quarantine: str | No
 
 def lowest_totals_from_log_job(lines: DataFrame, totals_output: str, lowest_output: str,
                                quarantine: str | None = None, n: int = 3) -> None:
-    """Per-phone totals as text, then one phone for each of the n lowest distinct totals."""
+    """Per-phone totals as text, then one phone for each of the n lowest distinct totals.
+
+    The second step reads the written totals back, as a later run of the
+    ranking job would.
+    """
     traffic_totals_job(lines, totals_output, quarantine)
-    spark = lines.sparkSession
-    written = parsing.parse_totals_lines(
-        spark.read.text(totals_output).select(F.lit(totals_output).alias("path"),
-                                              F.lit(0).cast("bigint").alias("line_no"),
-                                              F.col("value").alias("line"))).records
+    written = parsing.parse_totals_lines(read_totals(lines.sparkSession, totals_output)).records
     lowest_totals_job_from_rows(written.drop("path", "line_no"), lowest_output, n)
 
 

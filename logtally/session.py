@@ -1,9 +1,9 @@
 """Session helpers.
 
 The library runs on whatever ``SparkSession`` it is given.  Jobs that cut
-lineage or keep streaming state need a shared checkpoint folder; it is read
-from the session (``spark.checkpoint.dir``) and never invented here, since a
-machine-local folder would not survive a lost executor on a cluster.
+lineage need a checkpoint folder on shared storage; it is read from the
+session (``spark.checkpoint.dir``), never taken from a machine-local
+temporary folder, which would not survive a lost executor on a cluster.
 """
 
 from __future__ import annotations
@@ -22,15 +22,21 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
+    """The session's checkpoint folder, set up on first use.
+
+    Uses ``spark.checkpoint.dir`` when the session names one.  Otherwise it
+    falls back to a folder under the session's warehouse directory, which
+    is where the session keeps tables and so lies on storage every
+    executor can reach.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder on shared storage before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

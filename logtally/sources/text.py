@@ -21,3 +21,28 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = False, with_pat
     if with_path:
         cols.insert(0, F.input_file_name().alias("path"))
     return df.select(*cols)
+
+
+def numbered_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """Text files as a line table: ``path``, 1-based ``line_no`` and ``line``.
+
+    Each file is read whole by one task and cut at LF, CRLF or CR, which is
+    what numbers its lines; a single file must fit in a task's memory.  A
+    final line ending does not make an extra empty line.
+    """
+    files = (spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path, wholetext=True)
+             .select(F.input_file_name().alias("path"), F.make_valid_utf8("value").alias("text")))
+    body = F.regexp_replace("text", r"(\r\n|\r|\n)\z", "")
+    pieces = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(
+        F.split(body, r"\r\n|\r|\n", -1))
+    return files.select("path", F.posexplode(pieces).alias("_i", "line")).select(
+        "path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Totals files written by the jobs, as a line table for the totals parser.
+
+    Each part file keeps its own ``path`` and numbered lines, so invalid
+    lines can be quarantined by position.
+    """
+    return numbered_lines(spark, path)

@@ -134,3 +134,26 @@ def test_guard_allows_unrelated_paths(spark, tmp_path):
     src = tmp_path / "in.parquet"
     line_table(spark, ["a"]).write.parquet(str(src))
     check_output_path(spark.read.parquet(str(src)), str(tmp_path / "elsewhere"))
+
+
+def test_file_listing_is_recursive_and_skips_hidden(spark, tmp_path):
+    from logtally.sources.sinks import file_listing
+
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "a.log").write_text("a\n")
+    (tmp_path / "sub" / "c.log").write_text("cc\n")
+    (tmp_path / "_marker").write_text("x")
+    (tmp_path / ".hidden").write_text("x")
+    got = sorted((r.path.rsplit("/", 1)[1], r.length) for r in file_listing(spark, str(tmp_path)).collect())
+    assert got == [("a.log", 2), ("c.log", 3)]
+
+
+def test_read_totals_round_trip(spark, tmp_path):
+    from logtally.operators import parsing
+    from logtally.sources.text import read_totals
+
+    out = str(tmp_path / "res")
+    jobs.traffic_totals_job(line_table(spark, FIXED), out)
+    back = parsing.parse_totals_lines(read_totals(spark, out)).records
+    assert sorted((r.phone, r.total) for r in back.collect()) == [
+        ("01000000005", 9), ("13700000001", 330), ("13800000002", 40), ("13900000003", 40), ("15000000004", 3)]
