@@ -58,8 +58,9 @@ def write_tsv_single_file(df: DataFrame, path: str, order_by: list[str | Column]
                           columns: list[str] | None = None, mode: str = OVERWRITE) -> None:
     """Write one key-ordered text file.
 
-    The sort itself runs in parallel; only the final write is one task,
-    which is what a single output file requires.
+    The rows are range partitioned by key in parallel; the one writing task
+    that a single file requires then sorts each range in turn and appends
+    them in key order, never holding more than one range at a time.
     """
     check_output_path(df, path)
     cols = columns or df.columns
@@ -69,17 +70,20 @@ def write_tsv_single_file(df: DataFrame, path: str, order_by: list[str | Column]
 
 def write_buckets(df: DataFrame, path: str, bucket_col: str, order_by: list[str],
                   columns: list[str] | None = None, mode: str = OVERWRITE,
-                  files_per_bucket: int | None = None) -> None:
+                  partitions: int | None = None) -> None:
     """Write one folder per bucket value, each holding lines ordered by ``order_by``.
 
     Rows are range partitioned on ``(bucket, *order_by)``, so a large bucket
     is spread over several tasks and files whose names sort in key order,
-    and a small bucket does not hold up the others.
+    and a small bucket does not hold up the others.  Without ``partitions``
+    the session's shuffle partitioning applies and adaptive execution sizes
+    it to the data.
     """
     check_output_path(df, path)
     cols = columns or [c for c in df.columns if c != bucket_col]
-    n = files_per_bucket or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, bucket_col, *order_by).sortWithinPartitions(bucket_col, *order_by)
+    keys = [bucket_col, *order_by]
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     (ordered.select(F.col(bucket_col), tsv_line(*cols).alias("value"))
      .write.mode(mode).partitionBy(bucket_col).text(path))
 
