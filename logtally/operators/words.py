@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.fields import SPACE, split_fields
+from logtally.functions.fields import SPACE
 from logtally.operators.ranking import top_n
 
 
@@ -20,13 +20,24 @@ def top_words(counts: DataFrame, n: int) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
+def non_empty_words(line: str = "line"):
+    """The words of a line with the empty ones left out.
+
+    Empty words come only from leading, doubled or trailing spaces, so this
+    is the line with spaces trimmed from both ends, cut at runs of spaces;
+    a blank line gives no words.
+    """
+    trimmed = F.trim(F.col(line), F.lit(SPACE))
+    return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(trimmed, " +", -1))
+
+
 def bigram_count(lines: DataFrame) -> DataFrame:
     """Occurrences of adjacent non-empty word pairs within each line.
 
-    Pairs are built from array slices of the line's words, so each line is
-    handled in place with no self-join; pairs never cross lines.
+    Pairs are built from two array slices of the line's words, so each line
+    is handled in place with no self-join; pairs never cross lines.
     """
-    ws = F.filter(split_fields("line", SPACE), lambda w: w != F.lit(""))
+    ws = non_empty_words("line")
     n = F.size(ws)
     pairs = F.when(n >= 2, F.arrays_zip(F.slice(ws, 1, n - 1).alias("first_word"),
                                        F.slice(ws, 2, n - 1).alias("second_word")))

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from logtally.functions.render import access_report
 from logtally.operators import parsing, traffic
 from logtally.plans.sql_fragments import ACCESS_VALID
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_lines_table
 
 ACCESS_LINES = "access_lines"
 
 
 def _access(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ACCESS_LINES)
+    return read_lines_table(spark, folder, ACCESS_LINES)
 
 
 def access_log_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from logtally.operators import words
 from logtally.operators.parsing import tokens
 from logtally.plans.sql_fragments import NOTE_WORDS, SPLIT_SPACES
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_lines_table
 
 TEXT_LINES = "text_lines"
 NOTES_ROOT = "/wordcount/"
 
 
 def _notes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TEXT_LINES)
+    return read_lines_table(spark, folder, TEXT_LINES)
 
 
 def directory_of(path: Column | str) -> Column:

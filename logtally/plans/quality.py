@@ -17,15 +17,15 @@ from logtally.functions.fields import field, split_fields
 from logtally.functions.times import epoch_millis_to_timestamp
 from logtally.operators import parsing
 from logtally.plans.sql_fragments import ACCESS_VALID, FLOW_VALID, SPLIT_TABS, TALLY_VALID, ascii_long
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_lines_table
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines and files per source table and reason."""
     sources = {
-        "flow_lines": parsing.parse_flow_lines(read_table(spark, folder, "flow_lines"), columns=["phone"]),
-        "access_lines": parsing.parse_access_lines(read_table(spark, folder, "access_lines"), columns=["phone"]),
-        "tally_lines": parsing.parse_totals_lines(read_table(spark, folder, "tally_lines")),
+        "flow_lines": parsing.parse_flow_lines(read_lines_table(spark, folder, "flow_lines"), columns=["phone"]),
+        "access_lines": parsing.parse_access_lines(read_lines_table(spark, folder, "access_lines"), columns=["phone"]),
+        "tally_lines": parsing.parse_totals_lines(read_lines_table(spark, folder, "tally_lines")),
     }
     parts = [p.quarantine.select(F.lit(name).alias("source"), "path", "reason") for name, p in sources.items()]
     union = parts[0]
@@ -63,7 +63,7 @@ def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     file arrived (whole seconds, rounded down).  Repeated loads of a file
     count once; lines whose report time does not parse count as undated.
     """
-    lines = read_table(spark, folder, "flow_lines").select(
+    lines = read_lines_table(spark, folder, "flow_lines").select(
         "path", "line_no", "arrived",
         epoch_millis_to_timestamp(field(split_fields("line"), 0)).alias("report_time")).distinct()
     per_file = lines.groupBy("path").agg(

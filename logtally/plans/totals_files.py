@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import parsing, ranking, traffic
 from logtally.plans.sql_fragments import FLOW_VALID, TALLY_VALID
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_lines_table
 
 TALLY_LINES = "tally_lines"
 # Tie-break among rows with one total: greatest phone, then upload, then download.
@@ -18,7 +18,7 @@ PREFER = ["phone", "upload", "download"]
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return parsing.parse_totals_lines(read_table(spark, folder, TALLY_LINES)).records
+    return parsing.parse_totals_lines(read_lines_table(spark, folder, TALLY_LINES)).records
 
 
 def parse_totals_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ HIGHEST_TOTALS_SQL = _PICKED + "SELECT * FROM picked ORDER BY total DESC LIMIT 3
 def merge_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Earlier partial totals merged with fresh totals of the fixed-layout log."""
     earlier = _rows(spark, folder)
-    fresh = parsing.parse_flow_lines(read_table(spark, folder, "flow_lines"),
+    fresh = parsing.parse_flow_lines(read_lines_table(spark, folder, "flow_lines"),
                                      columns=["phone", "upload", "download"]).records
     return traffic.merge_totals(earlier, fresh)
 

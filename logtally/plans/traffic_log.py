@@ -15,13 +15,13 @@ from logtally.functions.render import tsv_line
 from logtally.functions.times import utc_day
 from logtally.operators import parsing, ranking, traffic
 from logtally.plans.sql_fragments import BUCKET_OF_PHONE, FLOW_TOTALS, FLOW_VALID, FLOW_FIELDS, ascii_long
-from logtally.sources.tables import distinct_lines, read_table
+from logtally.sources.tables import distinct_lines, read_lines_table
 
 FLOW_LINES = "flow_lines"
 
 
 def _flow(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, FLOW_LINES)
+    return read_lines_table(spark, folder, FLOW_LINES)
 
 
 def _totals(spark: SparkSession, folder: str, require_prefix: bool = False) -> DataFrame:

@@ -26,9 +26,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(path, line_no)``: repeated loads of a file count once.
 
-    This is a hash shuffle on the line position, which spreads evenly even
-    when one phone or one file dominates the data.  Callers shrink the rows
-    to the parsed columns they need before calling it, so only narrow rows
-    cross the shuffle.
+    Rows at the same position are copies, so a hash-based distinct over the
+    (narrowed) rows removes exactly the repeats; its shuffle is spread by
+    line position, evenly even when one phone or one file dominates.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    missing = [c for c in LINE_KEY if c not in lines.columns]
+    if missing:
+        raise ValueError(f"line table lacks {missing}")
+    return lines.distinct()
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned scan over the cluster before CPU-heavy parsing.
+
+    A Parquet file holding one row group is read by a single task, which
+    would then split, parse and pre-aggregate every line alone.  When the
+    scan has fewer partitions than the cluster runs tasks at once, the rows
+    are dealt round-robin over that many; inputs with enough splits (any
+    large table) pass through untouched, with no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_lines_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a raw line table, spread for parsing."""
+    return spread(read_table(spark, folder, name))
