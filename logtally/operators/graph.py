@@ -3,10 +3,11 @@
 Nodes on the left (for example phones) are linked through nodes on the
 right (for example devices).  Every left node starts with its own label;
 each round passes the smallest label of a left node's neighbours'
-neighbours back to it: right node label = min over its left nodes, then
-left node label = min over its right nodes.  Labels only decrease, and
-the loop stops when a round changes none, after about half the component
-diameter in rounds.
+neighbours back to it (right node label = min over its left nodes, then
+left node label = min over its right nodes) and then lets every left node
+jump to its label's label.  Labels only decrease, and the loop stops when
+a round changes none; the jumps keep the number of rounds near the
+logarithm of the component diameter rather than the diameter itself.
 
 Each round is two joins and two grouped ``min`` aggregations (partial
 aggregation absorbs a right node shared by very many left nodes) and ends
@@ -22,14 +23,21 @@ from pyspark.sql import functions as F
 from logtally.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
     """``(left, component)``: each left node with the smallest left node of its component."""
     checkpoint_dir(edges.sparkSession)
     links = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct().checkpoint()
     labels = links.select(F.col("_l")).distinct().withColumn("_label", F.col("_l")).checkpoint()
     for _ in range(max_rounds):
-        right_labels = (links.join(labels, "_l").groupBy("_r").agg(F.min("_label").alias("_rl")))
-        updated = (links.join(right_labels, "_r").groupBy("_l").agg(F.min("_rl").alias("_label"))
+        right_labels = links.join(labels, "_l").groupBy("_r").agg(F.min("_label").alias("_rl"))
+        spread_labels = links.join(right_labels, "_r").groupBy("_l").agg(F.min("_rl").alias("_label"))
+        # Pointer jumping: a label is itself a left node, so taking the
+        # label's own label halves the remaining distance on long chains.
+        # A large component makes its label a skewed join key; adaptive
+        # execution splits that partition.
+        target = spread_labels.select(F.col("_l").alias("_label"), F.col("_label").alias("_jump"))
+        updated = (spread_labels.join(target, "_label", "left")
+                   .select("_l", F.least(F.col("_label"), F.coalesce(F.col("_jump"), F.col("_label"))).alias("_label"))
                    .checkpoint())
         changed = (updated.join(labels.withColumnRenamed("_label", "_old"), "_l")
                    .filter(F.col("_label") != F.col("_old")).limit(1).count())

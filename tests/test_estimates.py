@@ -150,3 +150,16 @@ def test_phone_groups_match_union_find(spark, folder):
 
 def test_pandas_is_available():
     assert pd.__version__
+
+
+def test_components_on_a_long_chain(spark):
+    from logtally.operators.graph import connected_components
+
+    # A chain p000-d0-p001-d1-...: one component whose smallest member is p000.
+    n = 64
+    edges = [(f"p{i:03d}", f"d{i}") for i in range(n)] + [(f"p{i + 1:03d}", f"d{i}") for i in range(n)]
+    edges += [("q1", "e1"), ("q0", "e1"), ("q2", "e2")]
+    df = spark.createDataFrame(edges, "phone string, device string")
+    got = {r.phone: r.component for r in connected_components(df, "phone", "device").collect()}
+    assert all(got[f"p{i:03d}"] == "p000" for i in range(n + 1))
+    assert got["q1"] == "q0" and got["q0"] == "q0" and got["q2"] == "q2"
