@@ -82,4 +82,4 @@ def traffic_share_by_prefix(records: DataFrame) -> DataFrame:
     per_prefix = (per_phone.withColumn("prefix", phone_prefix("phone")).groupBy("prefix")
                   .agg(F.count(F.lit(1)).alias("phones"), F.sum("total").cast("bigint").alias("total")))
     grand = per_prefix.select(F.sum("total")).scalar()
-    return per_prefix.withColumn("share", (F.col("total") / grand).cast("double"))
+    return per_prefix.withColumn("share", F.try_divide(F.col("total"), grand).cast("double"))

@@ -166,7 +166,7 @@ def heavy_phones_exact(spark: SparkSession, folder: str) -> DataFrame:
     per_phone = current.groupBy("phone").agg(F.count(F.lit(1)).alias("records"))
     n = per_phone.select(F.sum("records")).scalar()
     return (per_phone.filter(F.col("phone").isNotNull() & (F.col("records") >= n * F.lit(0.01)))
-            .withColumn("share", (F.col("records") / n).cast("double")))
+            .withColumn("share", F.try_divide(F.col("records"), n).cast("double")))
 
 
 HEAVY_PHONES_EXACT_SQL = _C + (
@@ -256,7 +256,7 @@ def status_summary(spark: SparkSession, folder: str) -> DataFrame:
     rows = _current(spark, folder, ["status", "upload", "download"])
     per_status = rows.groupBy("status").agg(F.count(F.lit(1)).alias("records"), *_sums())
     n = per_status.select(F.sum("records")).scalar()
-    return per_status.select("status", "records", (F.col("records") / n).cast("double").alias("share"),
+    return per_status.select("status", "records", F.try_divide(F.col("records"), n).cast("double").alias("share"),
                              "upload", "download")
 
 
@@ -272,7 +272,7 @@ def host_error_rates(spark: SparkSession, folder: str) -> DataFrame:
             .filter(F.col("host").isNotNull() & F.col("status").isNotNull()))
     return (rows.groupBy("host").agg(F.count(F.lit(1)).alias("records"),
                                      F.count_if(F.col("status") >= 400).alias("errors"))
-            .withColumn("error_rate", (F.col("errors") / F.col("records")).cast("double")))
+            .withColumn("error_rate", F.try_divide(F.col("errors"), F.col("records")).cast("double")))
 
 
 HOST_ERROR_RATES_SQL = _C + (
@@ -307,7 +307,7 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
     late = F.col("arrived") > F.col("report_time") + F.expr("INTERVAL 1 HOUR")
     return (first.groupBy(utc_day("report_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"))
-            .withColumn("late_share", (F.col("late_records") / F.col("records")).cast("double")))
+            .withColumn("late_share", F.try_divide(F.col("late_records"), F.col("records")).cast("double")))
 
 
 LATE_RECORDS_SQL = """

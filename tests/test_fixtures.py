@@ -157,3 +157,11 @@ def test_with_position_numbers_without_gaps(spark):
     got = ranking.with_position(df, [F.col("v")]).orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, 1001))
     assert [r.v for r in got] == sorted(r.v for r in got)
+
+
+def test_share_of_zero_traffic_is_null(spark):
+    # All traffic cancels out, so there is no total to take a share of.
+    lines = line_table(spark, ["1\t137000\ta\tb\tc\td\t5\t-5", "2\t138000\ta\tb\tc\td\t-1\t1"])
+    parsed = parsing.parse_flow_lines(lines, columns=["phone", "upload", "download"])
+    got = sorted(tuple(r) for r in traffic.traffic_share_by_prefix(parsed.records).collect())
+    assert got == [("137", 1, 0, None), ("138", 1, 0, None)]
