@@ -6,15 +6,15 @@ copies (same ``arrived``) and corrections (later ``arrived``, other values).
 * current version: the delivery with the latest ``arrived``;
 * first delivery: the delivery with the earliest ``arrived``.
 
-Both are one shuffle on ``record_id`` of only the columns the caller
-needs: a window ``max``/``min`` of ``arrived`` per record, an equality
-filter, and a distinct that drops copies within the same partitions.  The
-rows are sorted once, on the reduce side; record ids spread evenly.
+Both are one grouped ``max_by``/``min_by`` of a struct of only the
+columns the caller needs, keyed by ``record_id``.  The aggregation runs
+partially in the scan stage, so a record delivered many times over
+crosses the shuffle once per task, and record ids spread evenly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RECORD_COLUMNS = [
@@ -25,15 +25,10 @@ RECORD_COLUMNS = [
 
 def _pick(records: DataFrame, columns: list[str] | None, latest: bool) -> DataFrame:
     cols = [c for c in (columns or records.columns) if c != "record_id"]
-    keep = ["record_id"] + cols + ([] if "arrived" in cols else ["arrived"])
-    per_record = Window.partitionBy("record_id")
-    extreme = F.max("arrived") if latest else F.min("arrived")
-    chosen = (records.select(*keep)
-              .withColumn("_chosen", extreme.over(per_record))
-              .filter(F.col("arrived") == F.col("_chosen")))
-    # Deliveries equal in record_id and arrived are copies; the rows are
-    # already clustered by record_id, so this distinct needs no new shuffle.
-    return chosen.select("record_id", *cols).distinct()
+    payload = [c for c in cols if c != "arrived"] + ["arrived"]
+    chooser = F.max_by if latest else F.min_by
+    picked = records.groupBy("record_id").agg(chooser(F.struct(*payload), "arrived").alias("_v"))
+    return picked.select("record_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
 def current_versions(records: DataFrame, columns: list[str] | None = None) -> DataFrame:

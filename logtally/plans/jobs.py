@@ -97,12 +97,13 @@ def clean_records_job(lines: DataFrame, output: str, quarantine: str | None = No
     """Raw phone, upload and download of each line with 8+ fields; no shuffle unless sorted."""
     parsed = parsing.clean_flow_fields(lines)
     _write_quarantine(parsed.quarantine, quarantine)
-    rows = parsed.records.select("phone", "upload", "download")
     sinks.check_output_path(lines, output)
+    columns = ["phone", "upload", "download"]
     if single_sorted_file:
-        sinks.write_tsv_single_file(rows, output, ["phone"])
+        # Ties on phone are broken by position, so a busy phone spans several ranges.
+        sinks.write_tsv_single_file(parsed.records, output, ["phone", "path", "line_no"], columns)
     else:
-        sinks.write_tsv(rows, output)
+        sinks.write_tsv(parsed.records, output, columns)
 
 
 def access_log_report_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:

@@ -102,8 +102,14 @@ CLEAN_RECORDS_SQL = (
 
 
 def clean_records_sorted(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean projection in ascending byte order of phone (range sorted in parallel)."""
-    return clean_records(spark, folder).orderBy("phone")
+    """The clean projection in ascending byte order of phone.
+
+    Rows of one phone may come in any order, so the line position breaks
+    ties: a phone holding a large share of the lines is then spread over
+    several range partitions instead of one.
+    """
+    rows = parsing.clean_flow_fields(_flow(spark, folder)).records
+    return rows.orderBy("phone", "path", "line_no").select("phone", "upload", "download")
 
 
 CLEAN_RECORDS_SORTED_SQL = CLEAN_RECORDS_SQL + " ORDER BY phone"
