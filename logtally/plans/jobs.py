@@ -32,9 +32,9 @@ from logtally.sources.text import numbered_lines, read_lines, read_totals
 def lines_from_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Raw text files as a line table: path, 1-based line_no and line.
 
-    Each file is read whole by one task and cut at LF, CRLF or CR, which is
-    what gives lines their numbers; a single file must fit in a task's
-    memory.  A final line ending does not make an extra empty line.
+    Lines end at LF, CRLF or CR; a final line ending does not make an extra
+    empty line.  Files are read in parallel splits (see
+    :func:`logtally.sources.text.numbered_lines`).
     """
     return numbered_lines(spark, path, recursive)
 

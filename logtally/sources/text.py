@@ -9,7 +9,7 @@ conversion would do, so later comparisons see well-formed text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -26,17 +26,24 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = False, with_pat
 def numbered_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Text files as a line table: ``path``, 1-based ``line_no`` and ``line``.
 
-    Each file is read whole by one task and cut at LF, CRLF or CR, which is
-    what numbers its lines; a single file must fit in a task's memory.  A
-    final line ending does not make an extra empty line.
+    Files are read in ordinary splits, in parallel, so a huge file is not
+    left to one task.  Within a split, rows keep file order and get
+    consecutive ids; a table of one row per split (its line count) gives
+    each split's first line number in its file, and is broadcast: its size
+    is bounded by the number of input splits, not by the data.
     """
-    files = (spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path, wholetext=True)
-             .select(F.input_file_name().alias("path"), F.make_valid_utf8("value").alias("text")))
-    body = F.regexp_replace("text", r"(\r\n|\r|\n)\z", "")
-    pieces = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, r"\r\n|\r|\n", -1))
-    return files.select("path", F.posexplode(pieces).alias("_i", "line")).select(
-        "path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    scan = (spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_seq"),
+                    F.make_valid_utf8("value").alias("line")))
+    blocks = scan.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("path", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = scan.join(F.broadcast(offsets), ["path", "_block"])
+    return numbered.select(
+        "path", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:

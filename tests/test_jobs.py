@@ -157,3 +157,21 @@ def test_read_totals_round_trip(spark, tmp_path):
     back = parsing.parse_totals_lines(read_totals(spark, out)).records
     assert sorted((r.phone, r.total) for r in back.collect()) == [
         ("01000000005", 9), ("13700000001", 330), ("13800000002", 40), ("13900000003", 40), ("15000000004", 3)]
+
+
+def test_line_numbers_hold_across_splits(spark, tmp_path):
+    from logtally.sources.text import numbered_lines
+
+    lines = [f"line {i:04d}" + " x" * (i % 7) for i in range(2000)]
+    (tmp_path / "big.log").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (tmp_path / "small.log").write_text("one\r\ntwo\rthree\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = numbered_lines(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 3
+        got = {(r.path.rsplit("/", 1)[1], r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {("big.log", i + 1): line for i, line in enumerate(lines)}
+    expected.update({("small.log", 1): "one", ("small.log", 2): "two", ("small.log", 3): "three"})
+    assert got == expected

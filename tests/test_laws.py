@@ -67,3 +67,20 @@ def test_access_report_numbers_equal_totals(spark, sf001):
     for r in access_log.access_log_report(spark, sf001).collect():
         u, d, t = totals[r.phone]
         assert r.report == f" 上传流量:{u}  下载流量:{d}  总数据流量:  {t}"
+
+
+def test_clean_projection_sorted_holds_the_same_rows(spark, sf001):
+    assert rows(traffic_log.clean_records_sorted(spark, sf001)) == rows(traffic_log.clean_records(spark, sf001))
+    phones = [r.phone for r in traffic_log.clean_records_sorted(spark, sf001).collect()]
+    assert phones == sorted(phones, key=lambda p: p.encode("utf-8"))
+
+
+def test_both_layouts_agree_on_nine_field_lines(spark):
+    from logtally.operators import parsing as p
+    from tests.lines import line_table
+
+    # Made-up nine-field lines: positions 6 and 7 are also n-3 and n-2.
+    lines = line_table(spark, ["1\tp\ta\tb\tc\td\t5\t7\t200", "2\tq\ta\tb\t\t\t1\t2\t404", "3\tp\tx\ty\tz\tw\t3\t4\t500"])
+    fixed = traffic.traffic_totals(p.parse_flow_lines(lines, columns=["phone", "upload", "download"]).records)
+    ragged = traffic.traffic_totals(p.parse_access_lines(lines, columns=["phone", "upload", "download"]).records)
+    assert rows(fixed) == rows(ragged) == [("p", 8, 11, 19), ("q", 1, 2, 3)]
