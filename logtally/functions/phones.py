@@ -19,7 +19,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # including ones with spaces, '+' or non-ASCII digits, goes to OTHER_BUCKET.
 PREFIX_BUCKETS = {"137": 0, "138": 1, "139": 2}
 OTHER_BUCKET = 3
-BUCKET_COUNT = 4
 PREFIX_LENGTH = 3
 
 # The country code dropped from the front of a tidied phone.

@@ -17,11 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RECORD_COLUMNS = [
-    "record_id", "report_time", "phone", "device_mac", "client_ip", "host", "category",
-    "up_packets", "down_packets", "upload", "download", "status", "arrived",
-]
-
 
 def _pick(records: DataFrame, columns: list[str] | None, latest: bool) -> DataFrame:
     cols = [c for c in (columns or records.columns) if c != "record_id"]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.render import access_report
+from logtally.functions.times import utc_day
 from logtally.operators import parsing, traffic
 from logtally.plans.sql_fragments import ACCESS_VALID
 from logtally.sources.tables import read_lines_table
@@ -89,3 +90,35 @@ SELECT path, line_no, line,
        CASE WHEN n < 3 THEN 'too_few_fields' WHEN upload IS NULL THEN 'bad_upload' ELSE 'bad_download' END AS reason
 FROM access_typed WHERE n < 3 OR upload IS NULL OR download IS NULL
 """
+
+
+def access_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per phone and UTC day of each line's own report time: lines, traffic and the labelled report.
+
+    Lines whose report time does not read as ``yyyy-MM-dd HH:mm:ss`` are
+    left out; invalid lines are quarantined as in the whole-log report.
+    """
+    parsed = parsing.parse_access_lines(_access(spark, folder),
+                                        columns=["report_time", "phone", "upload", "download"])
+    dated = parsed.records.filter(F.col("report_time").isNotNull()).withColumn("day", utc_day("report_time"))
+    daily = traffic.sum_traffic(dated, ["phone", "day"], count_as="records")
+    return daily.withColumn("report", access_report("upload", "download", "total"))
+
+
+ACCESS_DAILY_REPORT_SQL = f"""
+WITH {ACCESS_VALID.strip()},
+dated AS (
+  SELECT phone, upload, download,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN TRY_CAST(f[1] || '+00' AS TIMESTAMPTZ) END AS report_time
+  FROM access_valid
+),
+daily AS (
+  SELECT phone, CAST(timezone('UTC', report_time) AS DATE) AS day, count(*) AS records,
+         CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGINT) AS download
+  FROM dated WHERE report_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT phone, day, records, upload, download, upload + download AS total,
+       ' 上传流量:' || upload || '  下载流量:' || download || '  总数据流量:  ' || (upload + download) AS report
+FROM daily
+"""

@@ -25,7 +25,6 @@ from logtally.operators.parsing import tokens
 from logtally.operators.records import current_versions
 from logtally.session import checkpoint_dir
 from logtally.sources import sinks
-from logtally.sources.tables import distinct_lines
 from logtally.sources.text import numbered_lines, read_lines, read_totals
 
 
@@ -240,8 +239,3 @@ def read_current_records(spark: SparkSession, target: str) -> DataFrame:
 def copy_lines_job(lines: DataFrame, target: str) -> int:
     """Copy the ``line`` column to text files under ``target``; returns the checked line count."""
     return sinks.copy_lines(lines, target)
-
-
-def duplicate_positions(lines: DataFrame) -> DataFrame:
-    """Line table with repeated loads of a position removed."""
-    return distinct_lines(lines)

@@ -88,11 +88,6 @@ def write_buckets(df: DataFrame, path: str, bucket_col: str, order_by: list[str]
      .write.mode(mode).partitionBy(bucket_col).text(path))
 
 
-def read_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read back lines written by the sinks, one row per line."""
-    return spark.read.text(path)
-
-
 def copy_lines(lines: DataFrame, target: str, mode: str = ERROR_IF_EXISTS) -> int:
     """Copy a ``line`` column to text files under ``target``; return the line count.
 

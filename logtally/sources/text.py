@@ -13,14 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, recursive: bool = False, with_path: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Scan text ``path`` (a file or a folder) as rows of ``value``."""
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    df = reader.text(path)
-    cols = [F.make_valid_utf8("value").alias("value")]
-    if with_path:
-        cols.insert(0, F.input_file_name().alias("path"))
-    return df.select(*cols)
+    return reader.text(path).select(F.make_valid_utf8("value").alias("value"))
 
 
 def numbered_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:

@@ -118,16 +118,17 @@ def test_copy_lines_keeps_every_line(spark, tmp_path):
 
 
 def test_upsert_is_idempotent(spark, tmp_path):
-    schema = "record_id bigint, upload bigint, arrived timestamp"
-    first = spark.createDataFrame([(1, 10, "2026-12-01 00:00:00"), (2, 20, "2026-12-01 00:00:00")], "record_id bigint, upload bigint, arrived string").selectExpr("record_id", "upload", "CAST(arrived AS TIMESTAMP) AS arrived")
-    later = spark.createDataFrame([(1, 11, "2026-12-01 05:00:00"), (2, 99, "2026-11-30 00:00:00")], "record_id bigint, upload bigint, arrived string").selectExpr("record_id", "upload", "CAST(arrived AS TIMESTAMP) AS arrived")
+    schema = "record_id bigint, upload bigint, arrived string"
+    as_time = ["record_id", "upload", "CAST(arrived AS TIMESTAMP) AS arrived"]
+    first = spark.createDataFrame([(1, 10, "2026-12-01 00:00:00"), (2, 20, "2026-12-01 00:00:00")], schema).selectExpr(*as_time)
+    # Record 2's second delivery is older than the stored one, so it must not replace it.
+    later = spark.createDataFrame([(1, 11, "2026-12-01 05:00:00"), (2, 99, "2026-11-30 00:00:00")], schema).selectExpr(*as_time)
     target = str(tmp_path / "table")
     jobs.upsert_records_job(first, target, 0)
     jobs.upsert_records_job(later, target, 1)
     jobs.upsert_records_job(later, target, 1)
     got = sorted((r.record_id, r.upload) for r in jobs.read_current_records(spark, target).collect())
     assert got == [(1, 11), (2, 20)]
-    assert schema
 
 
 def test_guard_allows_unrelated_paths(spark, tmp_path):
