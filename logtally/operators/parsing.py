@@ -65,7 +65,7 @@ def _behind_barrier(staged: DataFrame, keep: list[str], fields: dict[str, Column
     """Evaluate ``fields`` once per row, in a one-row generator.
 
     A filter on a derived column would otherwise be pushed below the
-    projection and re-evaluate the line split once per reference; filters
+    projection and re-evaluate the line split once per use; filters
     on a generator's output stay above it.
     """
     packed = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in fields.items()])))

@@ -222,7 +222,8 @@ def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HOURLY_TRAFFIC_SQL = _C + (
-    f"SELECT timezone('UTC', date_trunc('hour', timezone('UTC', report_time))) AS hour, count(*) AS records, count(DISTINCT phone) AS phones, "
+    "SELECT timezone('UTC', date_trunc('hour', timezone('UTC', report_time))) AS hour, count(*) AS records, "
+    "count(DISTINCT phone) AS phones, "
     f"{_SUMS_SQL} FROM current_records WHERE report_time IS NOT NULL GROUP BY 1"
 )
 
