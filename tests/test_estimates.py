@@ -163,3 +163,21 @@ def test_components_on_a_long_chain(spark):
     got = {r.phone: r.component for r in connected_components(df, "phone", "device").collect()}
     assert all(got[f"p{i:03d}"] == "p000" for i in range(n + 1))
     assert got["q1"] == "q0" and got["q0"] == "q0" and got["q2"] == "q2"
+
+
+def test_usage_segments_recover_separated_levels(spark):
+    from logtally.operators.segments import usage_segments
+
+    # Made-up per-phone totals at four clearly separated usage levels, plus odd
+    # rows: a negative upload and an all-zero phone belong with the lightest.
+    rows = []
+    for level, size in enumerate([10, 10_000, 10_000_000, 10_000_000_000]):
+        for i in range(25):
+            up, down = size + i, 3 * size + i
+            rows.append((f"L{level}-{i:02d}", up, down, up + down))
+    rows += [("odd-negative", -1, 12, 11), ("odd-zero", 0, 0, 0)]
+    df = spark.createDataFrame(rows, "phone string, upload bigint, download bigint, total bigint")
+    got = {r.phone: r.segment for r in usage_segments(df).collect()}
+    for level in range(4):
+        assert {got[f"L{level}-{i:02d}"] for i in range(25)} == {level}
+    assert got["odd-negative"] == 0 and got["odd-zero"] == 0
