@@ -201,6 +201,13 @@ def parse_access_lines_job(lines: DataFrame, output: str, quarantine: str) -> No
     parsed.records.write.mode(sinks.OVERWRITE).parquet(output)
 
 
+def parse_totals_job(lines: DataFrame, output: str, quarantine: str) -> None:
+    """Typed rows of earlier totals files as a Parquet table, with the quarantine beside it."""
+    parsed = parsing.parse_totals_lines(lines)
+    _write_quarantine(parsed.quarantine, quarantine)
+    parsed.records.write.mode(sinks.OVERWRITE).parquet(output)
+
+
 def dedup_records_job(records: DataFrame, output: str) -> None:
     """Distinct deliveries as a Parquet table."""
     from logtally.operators.records import drop_repeated_deliveries

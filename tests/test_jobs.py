@@ -176,3 +176,43 @@ def test_line_numbers_hold_across_splits(spark, tmp_path):
     expected = {("big.log", i + 1): line for i, line in enumerate(lines)}
     expected.update({("small.log", 1): "one", ("small.log", 2): "two", ("small.log", 3): "three"})
     assert got == expected
+
+
+def test_rank_job_writes_positions_in_order(spark, tmp_path):
+    out = str(tmp_path / "ranked")
+    jobs.rank_by_total_job(line_table(spark, FIXED), out)
+    assert read_text_files(out) == [
+        "15000000004\t1\t2\t3\t1", "01000000005\t-5\t14\t9\t2", "13800000002\t10\t30\t40\t3",
+        "13900000003\t7\t33\t40\t4", "13700000001\t110\t220\t330\t5"]
+
+
+def test_merge_job_recomputes_totals(spark, tmp_path):
+    out, quarantine = str(tmp_path / "merged"), str(tmp_path / "q")
+    # The first earlier total is deliberately wrong; merging ignores it.
+    earlier = line_table(spark, ["13700000001\t1\t1\t999", "x\t1", "19900000000\t5\t5\t10"], path="/t/res")
+    jobs.merge_totals_job(earlier, line_table(spark, FIXED[:2]), out, quarantine)
+    assert read_text_files(out) == ["13700000001\t101\t201\t302", "13800000002\t5\t15\t20", "19900000000\t5\t5\t10"]
+    assert [r.reason for r in spark.read.parquet(quarantine).collect()] == ["too_few_fields"]
+
+
+def test_typed_table_jobs(spark, tmp_path):
+    lines = line_table(spark, FIXED + ["short"])
+    jobs.parse_flow_lines_job(lines, str(tmp_path / "flow"), str(tmp_path / "flow-q"))
+    assert spark.read.parquet(str(tmp_path / "flow")).count() == len(FIXED)
+    assert spark.read.parquet(str(tmp_path / "flow-q")).count() == 1
+    jobs.parse_totals_job(line_table(spark, TALLY + ["a\tb"]), str(tmp_path / "tally"), str(tmp_path / "tally-q"))
+    assert spark.read.parquet(str(tmp_path / "tally")).count() == len(TALLY)
+    from tests.test_fixtures import RAGGED
+
+    jobs.parse_access_lines_job(line_table(spark, RAGGED), str(tmp_path / "acc"), str(tmp_path / "acc-q"))
+    assert spark.read.parquet(str(tmp_path / "acc")).count() == len(RAGGED)
+
+
+def test_dedup_job_keeps_corrections(spark, tmp_path):
+    schema = "record_id bigint, upload bigint, arrived string"
+    rows = [(1, 10, "2026-12-01 00:00:00"), (1, 10, "2026-12-01 00:00:00"), (1, 12, "2026-12-01 03:00:00"),
+            (2, None, "2026-12-01 00:00:00"), (2, None, "2026-12-01 00:00:00")]
+    df = spark.createDataFrame(rows, schema)
+    jobs.dedup_records_job(df, str(tmp_path / "dedup"))
+    got = sorted((r.record_id, r.upload, r.arrived) for r in spark.read.parquet(str(tmp_path / "dedup")).collect())
+    assert got == [(1, 10, "2026-12-01 00:00:00"), (1, 12, "2026-12-01 03:00:00"), (2, None, "2026-12-01 00:00:00")]
