@@ -91,3 +91,27 @@ def test_time_helpers_ignore_session_zone(spark):
 def test_bad_clock_text_is_null(spark):
     df = spark.createDataFrame([(t,) for t in ["2026-13-01 00:00:00", "2026-12-01 1:00:00", "", "x"]], "c string")
     assert [r.t for r in df.select(utc_clock_to_timestamp("c").alias("t")).collect()] == [None] * 4
+
+
+NUMERIC_TEXT = st.one_of(
+    st.from_regex(r"\A[+-]?[0-9]{1,22}\Z", fullmatch=True),
+    st.text(alphabet=st.sampled_from(["0", "7", "9", "+", "-", " ", ".", "e", "x", "１", "٣"]), max_size=8),
+)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(NUMERIC_TEXT, min_size=1, max_size=40))
+def test_ascii_long_matches_python(spark_for_props, texts):
+    df = spark_for_props.createDataFrame([(t,) for t in texts], "s string")
+    got = [r.v for r in df.select(ascii_long("s").alias("v")).collect()]
+    assert got == [parse_long(t) for t in texts]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=30))
+def test_non_empty_words_drop_only_empty_words(spark_for_props, texts):
+    from logtally.operators.words import non_empty_words
+
+    df = spark_for_props.createDataFrame([(t,) for t in texts], "line string")
+    got = [r.w for r in df.select(non_empty_words("line").alias("w")).collect()]
+    assert got == [[w for w in cut(t, " ") if w != ""] for t in texts]
