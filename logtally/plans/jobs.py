@@ -218,24 +218,17 @@ def dedup_records_job(records: DataFrame, output: str) -> None:
 def upsert_records_job(deliveries: DataFrame, target: str, batch_id: int) -> None:
     """Merge deliveries into the current-version table at ``target``.
 
-    The table is a folder of batches (``batch=<id>``); its current content
-    is the latest delivery per record_id over all batches (see
-    :func:`read_current_records`).  Only deliveries newer than what the
-    table already holds for their record are written, and a batch is
-    written to its own folder, so rerunning a batch replaces it with the
-    same rows and changes nothing.
+    The table is merge-on-read: each batch of deliveries is reduced to its
+    latest delivery per record and written to its own folder
+    (``batch=<id>``), and :func:`read_current_records` keeps, per record,
+    the delivery with the latest ``arrived`` over all batches.  A delivery
+    no later than one already stored therefore never replaces it, writing a
+    batch costs only that batch (the stored rows are not read), and
+    rerunning a batch rewrites its own folder with the same rows.
     """
-    from logtally.streaming.changelog import append_batch, batch_exists_other_than
-
-    spark = deliveries.sparkSession
-    latest = current_versions(deliveries)
-    if batch_exists_other_than(spark, target, batch_id):
-        stored = spark.read.parquet(target).filter(F.col("batch") != batch_id).select(
-            "record_id", F.col("arrived").alias("_stored"))
-        stored = stored.groupBy("record_id").agg(F.max("_stored").alias("_stored"))
-        latest = (latest.join(stored, "record_id", "left")
-                  .filter(F.col("_stored").isNull() | (F.col("arrived") > F.col("_stored"))).drop("_stored"))
-    append_batch(latest, target, batch_id)
+    from logtally.streaming.changelog import append_batch
+
+    append_batch(current_versions(deliveries), target, batch_id)
 
 
 def read_current_records(spark: SparkSession, target: str) -> DataFrame:
