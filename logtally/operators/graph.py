@@ -27,21 +27,22 @@ def connected_components(edges: DataFrame, left: str, right: str, max_rounds: in
     """``(left, component)``: each left node with the smallest left node of its component."""
     checkpoint_dir(edges.sparkSession)
     links = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct().checkpoint()
-    labels = links.select(F.col("_l")).distinct().withColumn("_label", F.col("_l")).checkpoint()
+    labels = links.select(F.col("_l")).distinct().withColumn("_label", F.col("_l"))
     for _ in range(max_rounds):
-        right_labels = links.join(labels, "_l").groupBy("_r").agg(F.min("_label").alias("_rl"))
-        spread_labels = links.join(right_labels, "_r").groupBy("_l").agg(F.min("_rl").alias("_label"))
+        labelled = links.join(labels, "_l")
+        right_labels = labelled.groupBy("_r").agg(F.min("_label").alias("_rl"))
+        spread_labels = (labelled.join(right_labels, "_r").groupBy("_l")
+                         .agg(F.min("_rl").alias("_label"), F.min("_label").alias("_old")))
         # Pointer jumping: a label is itself a left node, so taking the
         # label's own label halves the remaining distance on long chains.
         # A large component makes its label a skewed join key; adaptive
         # execution splits that partition.
         target = spread_labels.select(F.col("_l").alias("_label"), F.col("_label").alias("_jump"))
+        jumped = F.least(F.col("_label"), F.coalesce(F.col("_jump"), F.col("_label")))
         updated = (spread_labels.join(target, "_label", "left")
-                   .select("_l", F.least(F.col("_label"), F.coalesce(F.col("_jump"), F.col("_label"))).alias("_label"))
-                   .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("_label", "_old"), "_l")
-                   .filter(F.col("_label") != F.col("_old")).limit(1).count())
-        labels = updated
+                   .select("_l", jumped.alias("_label"), "_old").checkpoint())
+        changed = updated.filter(F.col("_label") != F.col("_old")).limit(1).count()
+        labels = updated.select("_l", "_label")
         if changed == 0:
             return labels.select(F.col("_l").alias(left), F.col("_label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
