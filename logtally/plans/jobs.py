@@ -40,9 +40,15 @@ def lines_from_text(spark: SparkSession, path: str, recursive: bool = False) ->
 
 def _write_quarantine(quarantine: DataFrame, path: str | None) -> None:
     if path:
+        sinks.check_output_path(quarantine, path)
         quarantine.write.mode(sinks.OVERWRITE).parquet(path)
 
 
+def _write_table(rows: DataFrame, path: str) -> None:
+    sinks.check_output_path(rows, path)
+    rows.write.mode(sinks.OVERWRITE).parquet(path)
+
+
 # --- word counts ---------------------------------------------------------------------
 
 def word_count_job(lines: DataFrame, output: str) -> None:
@@ -191,28 +197,28 @@ def parse_flow_lines_job(lines: DataFrame, output: str, quarantine: str) -> None
     """Typed fixed-layout records as a Parquet table, with the quarantine beside it."""
     parsed = parsing.parse_flow_lines(lines)
     _write_quarantine(parsed.quarantine, quarantine)
-    parsed.records.write.mode(sinks.OVERWRITE).parquet(output)
+    _write_table(parsed.records, output)
 
 
 def parse_access_lines_job(lines: DataFrame, output: str, quarantine: str) -> None:
     """Typed access-log records as a Parquet table, with the quarantine beside it."""
     parsed = parsing.parse_access_lines(lines)
     _write_quarantine(parsed.quarantine, quarantine)
-    parsed.records.write.mode(sinks.OVERWRITE).parquet(output)
+    _write_table(parsed.records, output)
 
 
 def parse_totals_job(lines: DataFrame, output: str, quarantine: str) -> None:
     """Typed rows of earlier totals files as a Parquet table, with the quarantine beside it."""
     parsed = parsing.parse_totals_lines(lines)
     _write_quarantine(parsed.quarantine, quarantine)
-    parsed.records.write.mode(sinks.OVERWRITE).parquet(output)
+    _write_table(parsed.records, output)
 
 
 def dedup_records_job(records: DataFrame, output: str) -> None:
     """Distinct deliveries as a Parquet table."""
     from logtally.operators.records import drop_repeated_deliveries
 
-    drop_repeated_deliveries(records).write.mode(sinks.OVERWRITE).parquet(output)
+    _write_table(drop_repeated_deliveries(records), output)
 
 
 def upsert_records_job(deliveries: DataFrame, target: str, batch_id: int) -> None:
