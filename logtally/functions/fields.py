@@ -1,9 +1,9 @@
 """Column expressions that cut delimited text lines into fields.
 
-Log lines are cut the way the original batch jobs cut them: at every
-occurrence of a one-character delimiter, keeping leading and inner empty
-pieces but dropping trailing empty ones.  Spark's ``split`` keeps trailing
-empties, so the rule is rebuilt from built-in expressions:
+Log lines are cut at every occurrence of a one-character delimiter,
+keeping leading and inner empty pieces but dropping trailing empty ones
+(the rule of Java's ``String.split`` without a limit).  Spark's ``split``
+keeps trailing empties, so the rule is rebuilt from built-in expressions:
 
 * an empty line gives one empty field;
 * a non-empty line made only of delimiters gives no fields;
