@@ -45,8 +45,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     are dealt round-robin over that many; inputs with enough splits (any
     large table) pass through untouched, with no extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)
 
