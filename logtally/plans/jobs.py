@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from logtally.operators import parsing, ranking, traffic, words
 from logtally.operators.parsing import tokens
-from logtally.operators.records import current_versions
+from logtally.functions.render import access_report
+from logtally.operators.records import current_versions, drop_repeated_deliveries
 from logtally.session import checkpoint_dir
 from logtally.sources import sinks
 from logtally.sources.text import numbered_lines, read_lines, read_totals
+from logtally.streaming.changelog import append_batch
 
 
 def lines_from_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -113,8 +115,6 @@ def clean_records_job(lines: DataFrame, output: str, quarantine: str | None = No
 
 def access_log_report_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
     """``phone<TAB>report`` lines of the labelled access report, ordered by phone."""
-    from logtally.functions.render import access_report
-
     parsed = parsing.parse_access_lines(lines, columns=["phone", "upload", "download"])
     _write_quarantine(parsed.quarantine, quarantine)
     report = traffic.traffic_totals(parsed.records).select(
@@ -216,8 +216,6 @@ def parse_totals_job(lines: DataFrame, output: str, quarantine: str) -> None:
 
 def dedup_records_job(records: DataFrame, output: str) -> None:
     """Distinct deliveries as a Parquet table."""
-    from logtally.operators.records import drop_repeated_deliveries
-
     _write_table(drop_repeated_deliveries(records), output)
 
 
@@ -232,8 +230,6 @@ def upsert_records_job(deliveries: DataFrame, target: str, batch_id: int) -> Non
     batch costs only that batch (the stored rows are not read), and
     rerunning a batch rewrites its own folder with the same rows.
     """
-    from logtally.streaming.changelog import append_batch
-
     append_batch(current_versions(deliveries), target, batch_id)
 
 

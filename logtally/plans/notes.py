@@ -12,12 +12,16 @@ costs one shuffled row per task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators import words
 from logtally.operators.parsing import tokens
 from logtally.plans.sql_fragments import NOTE_WORDS, SPLIT_SPACES
+from logtally.session import checkpoint_dir
+from logtally.sources.sinks import copy_lines as copy_to
 from logtally.sources.tables import read_lines_table
 
 TEXT_LINES = "text_lines"
@@ -225,11 +229,6 @@ def copy_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     The copy is counted against the input before it is returned.
     """
-    import uuid
-
-    from logtally.session import checkpoint_dir
-    from logtally.sources.sinks import copy_lines as copy_to
-
     target = f"{checkpoint_dir(spark).rstrip('/')}/copy-lines-{uuid.uuid4().hex}"
     copy_to(_notes(spark, folder).select("line"), target)
     return spark.read.text(target).select(F.col("value").alias("line"))
