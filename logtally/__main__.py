@@ -2,9 +2,11 @@
 
     python -m logtally list
     python -m logtally run QUERY FOLDER [--output PATH] [--show N] [--master URL]
+    python -m logtally explain QUERY FOLDER [--master URL]
 
 ``run`` reads the tables in FOLDER, runs QUERY and either prints its first
-rows or writes the whole result as Parquet to PATH.
+rows or writes the whole result as Parquet to PATH; ``explain`` prints the
+query's formatted physical plan without running it.
 """
 
 from __future__ import annotations
@@ -42,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result as Parquet here instead of printing it")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--master", help="Spark master URL, when not set by spark-submit")
+    explain = sub.add_parser("explain", help="print a query's physical plan")
+    explain.add_argument("query")
+    explain.add_argument("folder", help="folder holding the Parquet tables")
+    explain.add_argument("--master", help="Spark master URL, when not set by spark-submit")
     args = parser.parse_args(argv)
 
     queries = available_queries()
@@ -55,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = build_session(args.master)
     result = queries[args.query](spark, args.folder)
+    if args.command == "explain":
+        result.explain("formatted")
+        return 0
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -21,3 +21,9 @@ def test_runs_a_query_to_parquet(spark, tmp_path):
 
 def test_unknown_query_is_an_error():
     assert main(["run", "no_such_query", "/nowhere"]) == 2
+
+
+def test_explains_a_query(capsys):
+    assert main(["explain", "word_count", scale_folder("sf0.001")]) == 0
+    out = capsys.readouterr().out
+    assert "HashAggregate" in out and "Scan parquet" in out
