@@ -238,6 +238,16 @@ def read_current_records(spark: SparkSession, target: str) -> DataFrame:
     return current_versions(spark.read.parquet(target).drop("batch"))
 
 
+def copy_text_job(spark: SparkSession, source: str, target: str, recursive: bool = False) -> int:
+    """Copy the lines of text files (a file or a folder) to text files under ``target``.
+
+    Lines, not bytes or file names, are kept: line endings become LF and
+    the files are re-cut by the writing tasks.  Returns the checked count.
+    """
+    lines = read_lines(spark, source, recursive=recursive).select(F.col("value").alias("line"))
+    return sinks.copy_lines(lines, target)
+
+
 def copy_lines_job(lines: DataFrame, target: str) -> int:
     """Copy the ``line`` column to text files under ``target``; returns the checked line count."""
     return sinks.copy_lines(lines, target)

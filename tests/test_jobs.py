@@ -216,3 +216,12 @@ def test_dedup_job_keeps_corrections(spark, tmp_path):
     jobs.dedup_records_job(df, str(tmp_path / "dedup"))
     got = sorted((r.record_id, r.upload, r.arrived) for r in spark.read.parquet(str(tmp_path / "dedup")).collect())
     assert got == [(1, 10, "2026-12-01 00:00:00"), (1, 12, "2026-12-01 03:00:00"), (2, None, "2026-12-01 00:00:00")]
+
+
+def test_copy_text_keeps_lines(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    (src / "a.log").write_bytes("x  y\r\n\r\n  \r\nétoile\ttab\n".encode("utf-8"))
+    assert jobs.copy_text_job(spark, str(src), str(tmp_path / "dst")) == 4
+    back = sorted(r.value for r in spark.read.text(str(tmp_path / "dst")).collect())
+    assert back == sorted(["x  y", "", "  ", "étoile\ttab"])
