@@ -31,10 +31,25 @@ def _local_path(uri: str) -> str:
     return uri.rstrip("/")
 
 
+def _input_files(df: DataFrame) -> list[str]:
+    """The files a DataFrame reads, fetched in one transfer.
+
+    ``inputFiles()`` hands names over one at a time, which takes minutes for
+    a table of a million files; joining them on the JVM side first makes it
+    a single transfer.
+    """
+    try:
+        jvm = df.sparkSession.sparkContext._jvm
+        joined = jvm.java.lang.String.join("\n", df._jdf.inputFiles())
+    except Exception:
+        return list(df.inputFiles())
+    return joined.split("\n") if joined else []
+
+
 def check_output_path(df: DataFrame, path: str) -> None:
     """Raise :class:`OutputOverlapsInput` if writing ``path`` would clobber an input."""
     out = _local_path(path)
-    for uri in df.inputFiles():
+    for uri in _input_files(df):
         src = _local_path(uri)
         if src == out or src.startswith(out.rstrip("/") + "/"):
             raise OutputOverlapsInput(f"output {path!r} holds input file {uri!r}")
