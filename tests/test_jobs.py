@@ -1,4 +1,7 @@
-"""Jobs that write files: exact text, order, save modes, layouts and guards."""
+"""Jobs that write files: exact text, order, save modes, layouts and guards.
+
+The lines, files and records are made up for the tests.
+"""
 
 from __future__ import annotations
 
