@@ -17,6 +17,7 @@ from logtally.functions.times import utc_day, utc_hour
 from logtally.operators import ranking
 from logtally.operators.graph import connected_components
 from logtally.operators.segments import usage_segments as kmeans_segments
+from logtally.operators.sessions import sessions
 from logtally.operators.records import current_versions, drop_repeated_deliveries, first_deliveries, hash_sample
 from logtally.plans.sql_fragments import CURRENT_RECORDS
 from logtally.sources.tables import read_table
@@ -397,3 +398,39 @@ def usage_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Phones clustered into four usage segments (0 = lightest) by their traffic totals."""
     totals = record_traffic_totals(spark, folder)
     return kmeans_segments(totals).select("phone", "segment", "records", "upload", "download", "total")
+
+
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+
+
+def usage_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage sessions per phone from the current records: runs with gaps of at most 30 minutes.
+
+    A session ends 30 minutes after its last record.  Built block by block
+    and stitched, so a very active phone is not left to one task.
+    """
+    rows = (_current(spark, folder, ["phone", "report_time", "upload", "download"])
+            .filter(F.col("phone").isNotNull() & F.col("report_time").isNotNull())
+            .select("phone", "report_time",
+                    F.coalesce("upload", F.lit(0)).alias("upload"), F.coalesce("download", F.lit(0)).alias("download")))
+    found = sessions(rows, "phone", "report_time", SESSION_GAP_MICROS, ["upload", "download"])
+    return found.select("phone", F.col("_first").alias("session_start"),
+                        (F.col("_last") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"),
+                        "records", "upload", "download")
+
+
+USAGE_SESSIONS_SQL = _C + """,
+kept AS (SELECT * FROM current_records WHERE phone IS NOT NULL AND report_time IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN report_time - lag(report_time) OVER (PARTITION BY phone ORDER BY report_time)
+                      <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS brk
+  FROM kept
+),
+numbered AS (
+  SELECT *, sum(brk) OVER (PARTITION BY phone ORDER BY report_time ROWS UNBOUNDED PRECEDING) AS sid FROM marked
+)
+SELECT phone, min(report_time) AS session_start, max(report_time) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS records, CAST(sum(coalesce(upload, 0)) AS BIGINT) AS upload,
+       CAST(sum(coalesce(download, 0)) AS BIGINT) AS download
+FROM numbered GROUP BY phone, sid
+"""

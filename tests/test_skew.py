@@ -44,3 +44,40 @@ def test_record_delivered_many_times(spark):
     assert current[1] == 6 and first[1] == 5
     assert len(current) == 199 and all(current[i] == i for i in range(2, 200))
     assert records.drop_repeated_deliveries(df).count() == 200
+
+
+def _python_sessions(events, gap):
+    out = []
+    for key in sorted({k for k, _, _ in events}):
+        times = sorted((t, v) for k, t, v in events if k == key)
+        start, last, n, total = times[0][0], times[0][0], 1, times[0][1]
+        for t, v in times[1:]:
+            if t - last <= gap:
+                last, n, total = t, n + 1, total + v
+            else:
+                out.append((key, start, last, n, total))
+                start, last, n, total = t, t, 1, v
+        out.append((key, start, last, n, total))
+    return sorted(out)
+
+
+def test_sessions_cross_blocks_and_split_hot_keys(spark):
+    import random
+    from datetime import datetime, timedelta, timezone
+
+    from logtally.operators.sessions import sessions
+
+    # Made-up events: a busy key with a long chain and exact-gap neighbours,
+    # and quiet keys with scattered events.
+    rng = random.Random(7)
+    t0 = datetime(2026, 12, 1, tzinfo=timezone.utc)
+    gap = timedelta(minutes=30)
+    events = [("hot", t0 + timedelta(minutes=20 * i), i) for i in range(60)]
+    events += [("hot", t0 + timedelta(hours=30), 1), ("hot", t0 + timedelta(hours=30, minutes=30), 1)]
+    events += [("hot", t0 + timedelta(hours=31, microseconds=1), 1)]
+    events += [(f"k{j}", t0 + timedelta(minutes=rng.randrange(0, 3000)), 1) for j in range(5) for _ in range(40)]
+    df = spark.createDataFrame(events, "phone string, t timestamp, v bigint")
+    got = sessions(df, "phone", "t", int(gap.total_seconds()) * 1_000_000, ["v"], block_micros=7 * 60 * 1_000_000)
+    rows = sorted((r.phone, r._first.replace(tzinfo=timezone.utc), r._last.replace(tzinfo=timezone.utc),
+                   r.records, r.v) for r in got.collect())
+    assert rows == _python_sessions(events, gap)
