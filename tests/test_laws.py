@@ -84,3 +84,17 @@ def test_both_layouts_agree_on_nine_field_lines(spark):
     fixed = traffic.traffic_totals(p.parse_flow_lines(lines, columns=["phone", "upload", "download"]).records)
     ragged = traffic.traffic_totals(p.parse_access_lines(lines, columns=["phone", "upload", "download"]).records)
     assert rows(fixed) == rows(ragged) == [("p", 8, 11, 19), ("q", 1, 2, 3)]
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from logtally.plans import records
+
+    utc = rows(records.daily_phone_totals(spark, sf001))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        local = rows(records.daily_phone_totals(spark, sf001))
+        access = rows(traffic_log.daily_traffic_from_log(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
+    assert access == rows(traffic_log.daily_traffic_from_log(spark, sf001))
