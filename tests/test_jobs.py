@@ -228,3 +228,17 @@ def test_copy_text_keeps_lines(spark, tmp_path):
     assert jobs.copy_text_job(spark, str(src), str(tmp_path / "dst")) == 4
     back = sorted(r.value for r in spark.read.text(str(tmp_path / "dst")).collect())
     assert back == sorted(["x  y", "", "  ", "étoile\ttab"])
+
+
+def test_raw_log_files_end_to_end(spark, tmp_path):
+    raw = tmp_path / "phonedata"
+    raw.mkdir()
+    (raw / "data-1.log").write_text("\n".join(FIXED[:4]) + "\n", encoding="utf-8")
+    (raw / "data-2.log").write_text("\n".join(FIXED[4:]) + "\nbroken line\n", encoding="utf-8")
+    lines = jobs.lines_from_text(spark, str(raw))
+    out, quarantine = str(tmp_path / "res"), str(tmp_path / "q")
+    jobs.traffic_totals_job(lines, out, quarantine)
+    assert read_text_files(out) == ["01000000005\t-5\t14\t9", "13700000001\t110\t220\t330",
+                                    "13800000002\t10\t30\t40", "13900000003\t7\t33\t40", "15000000004\t1\t2\t3"]
+    bad = spark.read.parquet(quarantine).collect()
+    assert [(r.path.rsplit("/", 1)[1], r.line_no, r.reason) for r in bad] == [("data-2.log", 4, "too_few_fields")]
