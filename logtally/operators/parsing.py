@@ -10,7 +10,7 @@ Three line layouts are read:
 
 Each parser returns a :class:`Parsed` pair: valid typed rows, and the
 quarantine of invalid lines with ``path``, ``line_no``, ``line`` and the
-first ``reason`` that applies.  Both halves come from one projection of the
+first ``reason`` that applies (plus any ``quarantine_extra`` input columns).  Both halves come from one projection of the
 input, so the parse is declared once and Catalyst prunes what each half
 does not use.  Rows of the same ``(path, line_no)`` are repeated loads of
 one line; ``dedupe=True`` keeps one of them after the rows have been
@@ -57,7 +57,7 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
 
 
 def _split(lines: DataFrame, extra: list[str]) -> DataFrame:
-    keep = [c for c in ["path", "line_no", "line", *extra] if c in lines.columns]
+    keep = [c for c in dict.fromkeys(["path", "line_no", "line", "arrived", *extra]) if c in lines.columns]
     return lines.select(*keep, split_fields("line", TAB).alias("_f"))
 
 
@@ -73,7 +73,7 @@ def _behind_barrier(staged: DataFrame, keep: list[str], fields: dict[str, Column
 
 
 def _finish(parsed: DataFrame, available: dict[str, Column], columns: list[str] | None,
-            dedupe: bool) -> Parsed:
+            dedupe: bool, quarantine_extra: list[str] | None = None) -> Parsed:
     wanted = list(columns or available)
     picked = list(wanted)
     if dedupe:
@@ -83,7 +83,8 @@ def _finish(parsed: DataFrame, available: dict[str, Column], columns: list[str]
     derived["reason"] = F.col("reason")
     records = (_behind_barrier(parsed, keys, derived)
                .filter(F.col("reason").isNull()).select(*picked))
-    quarantine = (_behind_barrier(parsed, ["path", "line_no", "line"], {"reason": F.col("reason")})
+    kept = ["path", "line_no", "line", *(quarantine_extra or [])]
+    quarantine = (_behind_barrier(parsed, kept, {"reason": F.col("reason")})
                   .filter(F.col("reason").isNotNull()))
     if dedupe:
         # Repeated loads of a line are equal in every derived column, so a
@@ -94,7 +95,7 @@ def _finish(parsed: DataFrame, available: dict[str, Column], columns: list[str]
 
 
 def parse_flow_lines(lines: DataFrame, require_prefix: bool = False, dedupe: bool = True,
-                     columns: list[str] | None = None) -> Parsed:
+                     columns: list[str] | None = None, quarantine_extra: list[str] | None = None) -> Parsed:
     """Fixed-layout traffic lines as typed records.
 
     Valid lines have at least eight fields and ASCII-integer fields 6 and 7;
@@ -103,7 +104,7 @@ def parse_flow_lines(lines: DataFrame, require_prefix: bool = False, dedupe: boo
     aggregations shuffle only what they use.
     """
     f = F.col("_f")
-    staged = _split(lines, ["arrived"]).select(
+    staged = _split(lines, []).select(
         "*",
         field(f, 1).alias("phone"),
         ascii_long(field(f, 6)).alias("upload"),
@@ -130,7 +131,7 @@ def parse_flow_lines(lines: DataFrame, require_prefix: bool = False, dedupe: boo
         "download": F.col("download"),
         "status": ascii_int(field(f, 8)),
     }
-    return _finish(staged, all_cols, columns, dedupe)
+    return _finish(staged, all_cols, columns, dedupe, quarantine_extra)
 
 
 def clean_flow_fields(lines: DataFrame, dedupe: bool = True) -> Parsed:
@@ -147,7 +148,8 @@ def clean_flow_fields(lines: DataFrame, dedupe: bool = True) -> Parsed:
     return _finish(staged, cols, None, dedupe)
 
 
-def parse_access_lines(lines: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> Parsed:
+def parse_access_lines(lines: DataFrame, dedupe: bool = True, columns: list[str] | None = None,
+                       quarantine_extra: list[str] | None = None) -> Parsed:
     """Ragged access-log lines as typed records.
 
     With n fields, upload is field n-3 and download field n-2; host (field
@@ -176,10 +178,11 @@ def parse_access_lines(lines: DataFrame, dedupe: bool = True, columns: list[str]
         "upload": F.col("upload"),
         "download": F.col("download"),
     }
-    return _finish(staged, all_cols, columns, dedupe)
+    return _finish(staged, all_cols, columns, dedupe, quarantine_extra)
 
 
-def parse_totals_lines(lines: DataFrame, dedupe: bool = False) -> Parsed:
+def parse_totals_lines(lines: DataFrame, dedupe: bool = False,
+                       quarantine_extra: list[str] | None = None) -> Parsed:
     """Earlier totals files (phone, upload, download, total) as typed rows.
 
     The total is read as written, not recomputed.  Totals tables hold no
@@ -200,7 +203,7 @@ def parse_totals_lines(lines: DataFrame, dedupe: bool = False) -> Parsed:
         (F.col("total").isNull(), BAD_TOTAL),
     ))
     cols = {c: F.col(c) for c in ["path", "line_no", "phone", "upload", "download", "total"]}
-    return _finish(staged, cols, None, dedupe)
+    return _finish(staged, cols, None, dedupe, quarantine_extra)
 
 
 def tokens(lines: DataFrame, keep: list[str] | None = None, with_position: bool = False) -> DataFrame:
