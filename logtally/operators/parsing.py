@@ -40,8 +40,6 @@ FLOW_MIN_FIELDS = 8
 ACCESS_MIN_FIELDS = 3
 TOTALS_MIN_FIELDS = 4
 
-QUARANTINE_COLUMNS = ["path", "line_no", "line", "reason"]
-
 
 @dataclass(frozen=True)
 class Parsed:

@@ -97,5 +97,3 @@ NOTE_WORDS = f"""
 note_words AS (
   SELECT path, line_no, unnest({SPLIT_SPACES}) AS word FROM text_lines
 )"""
-
-UTC_DAY = "CAST(timezone('UTC', {0}) AS DATE)"
