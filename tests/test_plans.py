@@ -55,3 +55,18 @@ def test_sampling_happens_before_the_record_shuffle(spark, sf0001):
 def test_distinct_audience_counts_do_not_expand(spark, sf0001):
     assert "Expand" not in plan(records.host_traffic(spark, sf0001))
     assert "Expand" not in plan(records.phone_device_counts(spark, sf0001))
+
+
+def test_spread_only_touches_under_partitioned_scans(spark, tmp_path):
+    from logtally.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = str(tmp_path / "many")
+    spark.range(0, 10_000).repartition(cores * 2).write.parquet(many)
+    wide = spark.read.parquet(many)
+    assert spread(wide) is wide
+    one = str(tmp_path / "one")
+    spark.range(0, 100).coalesce(1).write.parquet(one)
+    narrow = spread(spark.read.parquet(one))
+    assert "RoundRobinPartitioning" in plan(narrow)
+    assert narrow.rdd.getNumPartitions() == cores
