@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.llm.cap_filters import similar_vectors
+from logtally.llm.exact_topk import exact_top_k
 from logtally.llm.packing import pack_documents
 from logtally.llm.storage import scratch_path
 from logtally.llm.token_counts import count_tokens
@@ -37,3 +39,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every vector whose id is divisible by 20."""
+    return exact_top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between vectors of a label with a cosine of at least 0.98, and the group each belongs to."""
+    return similar_vectors(read_table(spark, folder, "embeddings"))
