@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.cap_filters import similar_vectors
 from logtally.llm.exact_topk import exact_top_k
+from logtally.llm.jaccard_forest import similar_documents
 from logtally.llm.packing import pack_documents
 from logtally.llm.storage import scratch_path
 from logtally.llm.token_counts import count_tokens
@@ -49,3 +50,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links between vectors of a label with a cosine of at least 0.98, and the group each belongs to."""
     return similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate documents: links at 0.8 or more of shared five-word runs, and the class of each document."""
+    return similar_documents(read_table(spark, folder, "documents"))
