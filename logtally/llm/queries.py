@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from logtally.llm.cap_filters import similar_vectors
 from logtally.llm.exact_topk import exact_top_k
 from logtally.llm.jaccard_forest import similar_documents
+from logtally.llm.merge_dropout import segment_documents
 from logtally.llm.packing import pack_documents
 from logtally.llm.storage import scratch_path
 from logtally.llm.token_counts import count_tokens
 from logtally.llm.token_files import read_token_files, write_token_files
+from logtally.llm.toxicity import score_toxicity, train_toxicity
 from logtally.sources.tables import read_table
 
 
@@ -55,3 +57,17 @@ def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents: links at 0.8 or more of shared five-word runs, and the class of each document."""
     return similar_documents(read_table(spark, folder, "documents"))
+
+
+def varied_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's subword segmentation with a tenth of the merges skipped, and whether it decodes to the text."""
+    return segment_documents(read_table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"), keep_ids=False)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the documents, by a checksum of their id, is held out of training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity(docs, labels, usable=~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         F.col("is_toxic").cast("int").alias("predicted"))
