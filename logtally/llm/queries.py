@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logtally.llm.cap_filters import similar_vectors
 from logtally.llm.exact_topk import exact_top_k
 from logtally.llm.jaccard_forest import similar_documents
+from logtally.llm.line_dedup import remove_repeated_lines
 from logtally.llm.merge_dropout import segment_documents
 from logtally.llm.packing import pack_documents
 from logtally.llm.storage import scratch_path
@@ -71,3 +72,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity(docs, labels, usable=~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          F.col("is_toxic").cast("int").alias("predicted"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document, how many of them repeat an earlier run, and a digest of the text that stays."""
+    kept = remove_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.length("text").alias("n_chars_kept"),
+                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
