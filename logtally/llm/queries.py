@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.cap_filters import similar_vectors
@@ -18,6 +18,7 @@ from logtally.llm.line_dedup import remove_repeated_lines
 from logtally.llm.merge_dropout import segment_documents
 from logtally.llm.packing import pack_documents
 from logtally.llm.storage import scratch_path
+from logtally.llm.suffix_dedup import remove_repeated_strings
 from logtally.llm.token_counts import count_tokens
 from logtally.llm.token_files import read_token_files, write_token_files
 from logtally.llm.toxicity import score_toxicity, train_toxicity
@@ -65,12 +66,16 @@ def varied_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     return segment_documents(read_table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"), keep_ids=False)
 
 
+def held_out() -> Column:
+    """Whether a document is held out of training: a fifth of them, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of each document; a fifth of the documents, by a checksum of their id, is held out of training."""
+    """Toxicity of each document by a model that has not seen the held-out fifth."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity(docs, labels, usable=~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity(docs, labels, usable=~held_out()))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          F.col("is_toxic").cast("int").alias("predicted"))
 
 
@@ -79,3 +84,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     kept = remove_repeated_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_removed", F.length("text").alias("n_chars_kept"),
                        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that lie in 100-byte strings seen earlier, and a digest of the rest."""
+    cut = remove_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
