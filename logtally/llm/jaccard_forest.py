@@ -65,9 +65,9 @@ def word_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
         if stop - start >= words:
             out.append(np.unique(rolled[start:stop - words + 1]))
         else:
-            run = np.uint64(0)
-            for h in hashes[start:stop]:
-                run = np.multiply(run, MIX) + h if run else h
+            run = 0
+            for h in hashes[start:stop].tolist():
+                run = (run * int(MIX) + h) & 0xFFFFFFFFFFFFFFFF
             out.append(np.array([run] if run else [], np.uint64))
     return out
 
