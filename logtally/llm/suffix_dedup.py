@@ -20,8 +20,9 @@ The texts are therefore cut into content-defined segments (see
    suffix order;
 4. the repeated places return to their documents.
 
-Segments travel as packed arrays, a row per batch and bucket.  A passage in
-very many documents leaves each batch once.  An anchor with very many
+Segments travel as packed arrays: to their anchors a row per batch and
+bucket, back home a row per document.  A passage in very many documents
+leaves each batch once.  An anchor with very many
 different surroundings is dealt out again by single strings.
 """
 
@@ -40,13 +41,13 @@ from logtally.llm.chunks import ranges
 from logtally.llm.storage import stored
 
 STRIPE = 1_500_000
-BUCKET_BYTES, BLOCK_BYTES = 32_000_000, 8_000_000
+BUCKET_BYTES = 32_000_000
 CROWDED = 2000
 WINDOWS_AT_ONCE = 150_000
 
 FOUND, REPEATED, UNSURE = 0, 1, 2
 FIELDS = {"id": "<i8", "version": "<i8", "start": "<i8", "count": "u1", "key": "<u8", "content": "<u8"}
-PACKED = "kind int, target int, " + ", ".join(f"{f} binary" for f in FIELDS)
+PACKED = "kind int, target int, document bigint, edition bigint, " + ", ".join(f"{f} binary" for f in FIELDS)
 
 
 def _packed(kind: int, target: np.ndarray, values: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -56,20 +57,42 @@ def _packed(kind: int, target: np.ndarray, values: dict[str, np.ndarray]) -> Ite
     if not len(targets):
         return
     edges = [*firsts.tolist(), len(order)]
-    columns = {"kind": np.full(len(targets), kind, np.int32), "target": targets.astype(np.int32)}
+    none = pa.nulls(len(targets), pa.int64())
+    columns = {"kind": np.full(len(targets), kind, np.int32), "target": targets.astype(np.int32), "document": none, "edition": none}
     for field, kind_of in FIELDS.items():
         whole = values[field][order].astype(kind_of) if field in values else np.zeros(0, kind_of)
         columns[field] = pa.array([whole[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
     yield pa.record_batch(columns)
 
 
+def _per_document(kind: int, values: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row of packed arrays per document, for the join with the texts."""
+    order = np.lexsort((values["start"], values["version"], values["id"]))
+    if not len(order):
+        return
+    i, v = values["id"][order], values["version"][order]
+    firsts = np.flatnonzero(np.concatenate([[True], (i[1:] != i[:-1]) | (v[1:] != v[:-1])]))
+    edges = [*firsts.tolist(), len(order)]
+    columns = {"kind": np.full(len(firsts), kind, np.int32), "target": pa.nulls(len(firsts), pa.int32()),
+               "document": i[firsts].astype(np.int64), "edition": v[firsts].astype(np.int64)}
+    for field, kind_of in FIELDS.items():
+        whole = values[field][order].astype(kind_of) if field in values and field not in ("id", "version") else np.zeros(0, kind_of)
+        columns[field] = pa.array([whole[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+    yield pa.record_batch(columns)
+
+
+def _joined(parts: list[dict], *fields: str) -> list[np.ndarray]:
+    """The arrays of a document that came back in several rows."""
+    return [np.frombuffer(b"".join(p[f] for p in parts), FIELDS[f]) for f in fields]
+
+
 def _unpacked(rows: pa.Table) -> dict[str, np.ndarray]:
     return {f: np.frombuffer(b"".join(rows[f].to_pylist()), k) for f, k in FIELDS.items()}
 
 
 def _table(batches: Iterator[pa.RecordBatch]) -> pa.Table:
-    kinds = [pa.int32(), pa.int32(), *[pa.binary()] * len(FIELDS)]
-    return pa.Table.from_batches(batches, pa.schema(zip(["kind", "target", *FIELDS], kinds)))
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * len(FIELDS)]
+    return pa.Table.from_batches(batches, pa.schema(zip(["kind", "target", "document", "edition", *FIELDS], kinds)))
 
 
 def _where(values: dict[str, np.ndarray], rows: np.ndarray, *fields: str) -> dict[str, np.ndarray]:
@@ -160,15 +183,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
     rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).withColumns({
         "_id": F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2 ** 63)), "_version": F.xxhash64(text)})
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    buckets, blocks = size // BUCKET_BYTES + 1, size // BLOCK_BYTES + 1
+    buckets = size // BUCKET_BYTES + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _segments_of(batch, length)
             order, first = _first_of_equal(found)
             yield from _packed(FOUND, (found["key"][order[first]] % np.uint64(buckets)).astype(np.int64), _where(found, order[first]))
-            again = _where(found, order[~first], "id", "version", "start", "count")
-            yield from _packed(REPEATED, again["id"] % blocks, again)
+            yield from _per_document(REPEATED, _where(found, order[~first], "id", "version", "start", "count"))
 
     found = stored(rows.select(F.col("_id").alias("id"), F.col("_version").alias("version"), text.alias("text"))
                    .mapInArrow(find, PACKED), "segments")
@@ -183,47 +205,40 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
         unsure = _where(s, shared, "id", "version", "start", "count", "key")
         # Marks anchors with so many surroundings that single strings are dealt out instead.
         unsure["content"] = (counts[same][counts[same] > 1] > CROWDED).astype(np.uint64)
-        return _table([*_packed(REPEATED, again["id"] % blocks, again), *_packed(UNSURE, unsure["id"] % blocks, unsure)])
+        return _table([*_per_document(REPEATED, again), *_per_document(UNSURE, unsure)])
 
     judged = stored(found.filter(F.col("kind") == FOUND).groupBy("target").applyInArrow(classify, PACKED), "judged-segments")
-    texts = rows.withColumn("_block", F.pmod("_id", F.lit(blocks)).cast("int"))
-
-    def documents(left: pa.Table) -> dict[tuple[int, int], pa.Scalar]:
-        return dict(zip(zip(left["_id"].to_pylist(), left["_version"].to_pylist()), left[text_col]))
-
-    def by_document(s: dict[str, np.ndarray]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-        order = np.lexsort((s["start"], s["version"], s["id"]))
-        i, v = s["id"][order], s["version"][order]
-        edges = np.flatnonzero(np.concatenate([[True], (i[1:] != i[:-1]) | (v[1:] != v[:-1]), [True]])) if len(i) else []
-        for a, b in zip(edges[:-1], edges[1:]):
-            yield (int(i[a]), int(v[a])), order[a:b]
-
-    def fetch(left: pa.Table, right: pa.Table) -> pa.Table:
-        s, known = _unpacked(right), documents(left)
-        pieces: list[tuple] = []
-        for name, own in by_document(s):
-            data = np.frombuffer(known[name].as_buffer(), np.uint8)
-            start, count, key, crowded = (s[f][own].astype(np.int64 if f != "key" else np.uint64) for f in ("start", "count", "key", "content"))
-            if crowded.any():
-                single = np.flatnonzero(crowded)
-                places = ranges(start[single], count[single])
-                hashes = np.concatenate([run_hashes(data[a:a + n + length - 1], length)[0] for a, n in zip(start[single], count[single])])
-                start = np.concatenate([start[crowded == 0], places])
-                key = np.concatenate([key[crowded == 0], hashes])
-                count = np.concatenate([count[crowded == 0], np.ones(len(places), np.int64)])
-            sizes = count + length - 1
-            pieces.append((np.full(len(start), name[0]), np.full(len(start), name[1]), start, count, key, data[ranges(start, sizes)]))
-        if not pieces:
-            return _table([])
-        i, version, start, count, key, data = (np.concatenate(p) for p in zip(*pieces))
-        bucket = (key % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        sizes = (count + length - 1)[order]
-        data = data[ranges((np.cumsum(count + length - 1) - count - length + 1)[order], sizes)]
-        out = _table(_packed(UNSURE, bucket, {"id": i, "version": version, "start": start, "count": count, "key": key}))
-        stops = np.cumsum(np.bincount(bucket, count + length - 1, buckets).astype(np.int64))[out["target"].to_numpy()]
-        blobs = [data[a:b].tobytes() for a, b in zip(np.concatenate([[0], stops[:-1]]), stops)]
-        return out.set_column(out.schema.get_field_index("content"), "content", pa.array(blobs, pa.binary()))
+
+    def at_home(packs: DataFrame) -> DataFrame:
+        return (packs.groupBy(F.col("document").alias("_id"), F.col("edition").alias("_version"))
+                .agg(F.collect_list(F.struct("start", "count", "key", "content")).alias("_parts")))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_batches(batch):
+                pieces = []
+                for i, version, text, parts in zip(*[part.column(c) for c in ("_id", "_version", "text", "_parts")]):
+                    data = np.frombuffer(text.as_buffer(), np.uint8)
+                    start, count, key, crowded = _joined(parts.as_py(), "start", "count", "key", "content")
+                    start, count = start.astype(np.int64), count.astype(np.int64)
+                    if crowded.any():
+                        single = np.flatnonzero(crowded)
+                        places = ranges(start[single], count[single])
+                        hashes = np.concatenate([run_hashes(data[a:a + n + length - 1], length)[0]
+                                                 for a, n in zip(start[single], count[single])])
+                        start = np.concatenate([start[crowded == 0], places])
+                        key = np.concatenate([key[crowded == 0], hashes])
+                        count = np.concatenate([count[crowded == 0], np.ones(len(places), np.int64)])
+                    pieces.append((np.full(len(start), i.as_py()), np.full(len(start), version.as_py()), start, count, key,
+                                   data[ranges(start, count + length - 1)]))
+                i, version, start, count, key, data = (np.concatenate(p) for p in zip(*pieces))
+                bucket = (key % np.uint64(buckets)).astype(np.int64)
+                order, sizes = np.argsort(bucket, kind="stable"), count + length - 1
+                data = data[ranges((np.cumsum(sizes) - sizes)[order], sizes[order])]
+                out = _table(_packed(UNSURE, bucket, {"id": i, "version": version, "start": start, "count": count, "key": key}))
+                stops = np.cumsum(np.bincount(bucket, sizes, buckets).astype(np.int64))[out["target"].to_numpy()]
+                blobs = [data[a:b].tobytes() for a, b in zip(np.concatenate([[0], stops[:-1]]), stops)]
+                yield from out.set_column(out.schema.get_field_index("content"), "content", pa.array(blobs, pa.binary())).to_batches()
 
     def decide(group: pa.Table) -> pa.Table:
         data = np.frombuffer(b"".join(group["content"].to_pylist()), np.uint8)
@@ -245,31 +260,34 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
             at = stop
         row, start = (np.concatenate(p) for p in zip(*repeated))
         again = {"id": s["id"][row], "version": s["version"][row], "start": start, "count": np.ones(len(row), np.int64)}
-        return _table(_packed(REPEATED, again["id"] % blocks, again))
+        return _table(_per_document(REPEATED, again))
 
-    unsure = judged.filter(F.col("kind") == UNSURE).withColumnRenamed("target", "_block")
-    decided = (texts.groupBy("_block").cogroup(unsure.groupBy("_block")).applyInArrow(fetch, PACKED)
+    texts = rows.join(at_home(judged.filter(F.col("kind") == UNSURE)), ["_id", "_version"])
+    decided = (texts.select("_id", "_version", F.col(text_col).alias("text"), "_parts").mapInArrow(fetch, PACKED)
                .groupBy("target").applyInArrow(decide, PACKED))
-    again = (found.filter(F.col("kind") == REPEATED).union(judged.filter(F.col("kind") == REPEATED)).union(decided)
-             .withColumnRenamed("target", "_block"))
+    again = found.filter(F.col("kind") == REPEATED).union(judged.filter(F.col("kind") == REPEATED)).union(decided)
     own = [c for c in rows.columns if c not in ("_id", "_version")]
 
-    def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        s = _unpacked(right)
-        spans = {name: _spans(s["start"][o], s["start"][o] + s["count"][o] + length - 1) for name, o in by_document(s)}
-        kept, removed, runs = [], [], []
-        for i, v, value in zip(left["_id"].to_pylist(), left["_version"].to_pylist(), left[text_col]):
-            data = value.as_buffer().to_pybytes() if value.is_valid else b""
-            start, stop = spans.get((i, v), (np.zeros(0, np.int64),) * 2)
-            if whole_characters:
-                start, stop = _whole_characters(data, start, stop)
-            kept.append(b"".join(data[a:b] for a, b in zip([0, *stop.tolist()], [*start.tolist(), len(data)])))
-            removed.append(len(data) - len(kept[-1]))
-            runs.append(len(start))
-        sizes = pc.fill_null(pc.binary_length(left[text_col]), 0).cast(pa.int64())
-        return pa.table([*[left[c] for c in own], pa.array(kept, pa.binary()), sizes, pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-                        [*own, *added])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_batches(batch, text_col):
+                kept, removed, runs = [], [], []
+                for value, parts in zip(part.column(text_col), part.column("_parts")):
+                    data = value.as_buffer().to_pybytes() if value.is_valid else b""
+                    start = stop = np.zeros(0, np.int64)
+                    if parts.is_valid:
+                        start, count = (a.astype(np.int64) for a in _joined(parts.as_py(), "start", "count"))
+                        order = np.argsort(start)
+                        start, stop = _spans(start[order], (start + count)[order] + length - 1)
+                    if whole_characters:
+                        start, stop = _whole_characters(data, start, stop)
+                    kept.append(b"".join(data[a:b] for a, b in zip([0, *stop.tolist()], [*start.tolist(), len(data)])))
+                    removed.append(len(data) - len(kept[-1]))
+                    runs.append(len(start))
+                sizes = pc.fill_null(pc.binary_length(part.column(text_col)), 0).cast(pa.int64())
+                yield pa.record_batch([*[part.column(c) for c in own], pa.array(kept, pa.binary()), sizes,
+                                       pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], [*own, *added])
 
     schema = rows.select(*[F.col(f"`{c}`") for c in own]).limit(0).withColumns(
         {"kept_bytes": F.lit(b""), **{c: F.lit(0).cast("bigint") for c in added[1:]}}).schema
-    return texts.groupBy("_block").cogroup(again.groupBy("_block")).applyInArrow(cut, schema)
+    return rows.join(at_home(again), ["_id", "_version"], "left").mapInArrow(cut, schema)
