@@ -215,9 +215,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_batches(batch):
+            for part in text_batches(batch.filter(batch.column("_parts").is_valid()), text_col):
                 pieces = []
-                for i, version, text, parts in zip(*[part.column(c) for c in ("_id", "_version", "text", "_parts")]):
+                for i, version, text, parts in zip(*[part.column(c) for c in ("_id", "_version", text_col, "_parts")]):
                     data = np.frombuffer(text.as_buffer(), np.uint8)
                     start, count, key, crowded = _joined(parts.as_py(), "start", "count", "key", "content")
                     start, count = start.astype(np.int64), count.astype(np.int64)
@@ -262,8 +262,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
         again = {"id": s["id"][row], "version": s["version"][row], "start": start, "count": np.ones(len(row), np.int64)}
         return _table(_per_document(REPEATED, again))
 
-    texts = rows.join(at_home(judged.filter(F.col("kind") == UNSURE)), ["_id", "_version"])
-    decided = (texts.select("_id", "_version", F.col(text_col).alias("text"), "_parts").mapInArrow(fetch, PACKED)
+    # The texts take the same columns and join as at the end, so that they are shuffled once for both.
+    decided = (rows.join(at_home(judged.filter(F.col("kind") == UNSURE)), ["_id", "_version"], "left").mapInArrow(fetch, PACKED)
                .groupBy("target").applyInArrow(decide, PACKED))
     again = found.filter(F.col("kind") == REPEATED).union(judged.filter(F.col("kind") == REPEATED)).union(decided)
     own = [c for c in rows.columns if c not in ("_id", "_version")]
