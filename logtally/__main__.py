@@ -3,10 +3,13 @@
     python -m logtally list
     python -m logtally run QUERY FOLDER [--output PATH] [--show N] [--master URL]
     python -m logtally explain QUERY FOLDER [--master URL]
+    python -m logtally job JOB INPUT OUTPUT [--master URL]
 
 ``run`` reads the tables in FOLDER, runs QUERY and either prints its first
 rows or writes the whole result as Parquet to PATH; ``explain`` prints the
-query's formatted physical plan without running it.
+query's formatted physical plan without running it.  ``job`` reads raw text
+files from INPUT and writes text files to OUTPUT, with lines that cannot be
+parsed in ``OUTPUT-quarantine``.
 """
 
 from __future__ import annotations
@@ -15,11 +18,24 @@ import argparse
 import inspect
 import sys
 
-from logtally.plans import access_log, notes, quality, records, totals_files, traffic_log
+from logtally.plans import access_log, jobs, notes, quality, records, totals_files, traffic_log
 from logtally.session import build_session
 
 QUERY_MODULES = [traffic_log, access_log, totals_files, notes, records, quality]
 
+FILE_JOBS = {
+    "word_count": jobs.word_count_job,
+    "word_count_dir": jobs.word_count_dir_job,
+    "traffic_totals": jobs.traffic_totals_job,
+    "totals_single_file": jobs.totals_single_file_job,
+    "rank_by_total": jobs.rank_by_total_job,
+    "clean_records": jobs.clean_records_job,
+    "access_log_report": jobs.access_log_report_job,
+    "traffic_by_prefix": jobs.traffic_by_prefix_job,
+    "lowest_totals": jobs.lowest_totals_job,
+    "copy_lines": jobs.copy_lines_job,
+}
+
 
 def available_queries() -> dict:
     """Query name to function, for every public ``(spark, folder)`` function of the plan modules."""
@@ -48,6 +64,11 @@ def main(argv: list[str] | None = None) -> int:
     explain.add_argument("query")
     explain.add_argument("folder", help="folder holding the Parquet tables")
     explain.add_argument("--master", help="Spark master URL, when not set by spark-submit")
+    job = sub.add_parser("job", help="run a job from raw text files to text files")
+    job.add_argument("job", choices=sorted(FILE_JOBS))
+    job.add_argument("input", help="text file or folder")
+    job.add_argument("output", help="folder to write")
+    job.add_argument("--master", help="Spark master URL, when not set by spark-submit")
     args = parser.parse_args(argv)
 
     queries = available_queries()
@@ -56,6 +77,9 @@ def main(argv: list[str] | None = None) -> int:
             doc = (queries[name].__doc__ or "").strip().splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
+    if args.command == "job":
+        FILE_JOBS[args.job](jobs.lines_from_text(build_session(args.master), args.input), args.output)
+        return 0
     if args.query not in queries:
         print(f"unknown query {args.query!r}; see `python -m logtally list`", file=sys.stderr)
         return 2

@@ -38,7 +38,7 @@ def utc_hour(ts: Column | str) -> Column:
 def epoch_millis_to_timestamp(text: Column | str) -> Column:
     """Parse ASCII-integer epoch milliseconds; null when not parseable."""
     millis = ascii_long(text)
-    return F.when(F.abs(millis) <= F.lit(_MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
+    return F.when(millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
 
 
 def utc_clock_to_timestamp(text: Column | str) -> Column:

@@ -3,14 +3,11 @@
 A plain window over each key's events puts a very active key (one phone
 with a third of the rows) in one task.  Instead:
 
-1. each key's timeline is cut into fixed time blocks, and events are
-   sessionised within each (key, block) by a window; a group is at most
-   one block of one key's events;
-2. inside a block, every session but the first and the last is separated
-   from everything outside the block by more than the gap, so it is final;
-3. only the first and last piece of each (key, block) can continue into a
-   neighbouring block; those pieces, at most two per key and block, are
-   stitched by a second window per key, whose size is bounded by the
+1. each key's timeline is cut into fixed time blocks no longer than the
+   gap, so that the events of a block always belong to one session;
+2. a block is summed up by a grouped aggregation, which starts inside the
+   scanning tasks, so that an active key sends one row per task and block;
+3. one window per key stitches the blocks; its size is bounded by the
    number of blocks, not by the number of events.
 
 Sums and counts of the pieces add up, so the result equals a single pass
@@ -38,24 +35,17 @@ def _runs(df: DataFrame, partition: list[str], start: str, end: str, gap_micros:
 def sessions(events: DataFrame, key: str, time: str, gap_micros: int, sums: list[str],
              block_micros: int = BLOCK_MICROS) -> DataFrame:
     """One row per session: key, first and last event time, event count and the ``sums``."""
+    if block_micros > gap_micros:
+        raise ValueError("blocks may not be longer than the gap")
     micros = F.unix_micros(F.col(time))
     blocked = events.select(key, F.col(time).alias("_t"), *sums,
                             F.floor(micros / F.lit(block_micros)).alias("_block"))
-    local = _runs(blocked.withColumn("_t_end", F.col("_t")), [key, "_block"], "_t", "_t_end", gap_micros, "_run")
     aggs: list[Column] = [F.min("_t").alias("_first"), F.max("_t").alias("_last"),
                           F.count(F.lit(1)).alias("records")]
     aggs += [F.sum(c).cast("bigint").alias(c) for c in sums]
-    pieces = local.groupBy(key, "_block", "_run").agg(*aggs)
-
-    per_block = Window.partitionBy(key, "_block")
-    marked = pieces.select("*", F.min("_run").over(per_block).alias("_lo"), F.max("_run").over(per_block).alias("_hi"))
-    edge = (F.col("_run") == F.col("_lo")) | (F.col("_run") == F.col("_hi"))
-    inner = marked.filter(~edge)
-    boundary = marked.filter(edge)
-
-    stitched = _runs(boundary, [key], "_first", "_last", gap_micros, "_session")
+    pieces = blocked.groupBy(key, "_block").agg(*aggs)
+    stitched = _runs(pieces, [key], "_first", "_last", gap_micros, "_session")
     merged = stitched.groupBy(key, "_session").agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         F.sum("records").cast("bigint").alias("records"), *[F.sum(c).cast("bigint").alias(c) for c in sums])
-    cols = [key, "_first", "_last", "records", *sums]
-    return inner.select(*cols).unionByName(merged.select(*cols))
+    return merged.select(key, "_first", "_last", "records", *sums)

@@ -40,10 +40,12 @@ def lines_from_text(spark: SparkSession, path: str, recursive: bool = False) ->
     return numbered_lines(spark, path, recursive)
 
 
-def _write_quarantine(quarantine: DataFrame, path: str | None) -> None:
-    if path:
-        sinks.check_output_path(quarantine, path)
-        quarantine.write.mode(sinks.OVERWRITE).parquet(path)
+def _write_quarantine(quarantine: DataFrame, path: str | None, output: str) -> str:
+    """Write bad lines to ``path``, by default beside ``output``; returns the path."""
+    path = path or f"{output.rstrip('/')}-quarantine"
+    sinks.check_output_path(quarantine, path)
+    quarantine.write.mode(sinks.OVERWRITE).parquet(path)
+    return path
 
 
 def _write_table(rows: DataFrame, path: str) -> None:
@@ -75,7 +77,7 @@ def word_count_dir_job(spark: SparkSession, input_dir: str, output: str) -> None
 def traffic_totals_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
     """Per-phone totals written as ``phone upload download total`` lines, ordered by phone."""
     parsed = parsing.parse_flow_lines(lines, columns=["phone", "upload", "download"])
-    _write_quarantine(parsed.quarantine, quarantine)
+    _write_quarantine(parsed.quarantine, quarantine, output)
     totals = traffic.traffic_totals(parsed.records)
     sinks.check_output_path(lines, output)
     sinks.write_tsv(totals, output, traffic.TOTALS_COLUMNS, order_by=["phone"])
@@ -84,7 +86,7 @@ def traffic_totals_job(lines: DataFrame, output: str, quarantine: str | None = N
 def totals_single_file_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
     """Per-phone totals as exactly one text file ordered by phone bytes."""
     parsed = parsing.parse_flow_lines(lines, columns=["phone", "upload", "download"])
-    _write_quarantine(parsed.quarantine, quarantine)
+    _write_quarantine(parsed.quarantine, quarantine, output)
     sinks.check_output_path(lines, output)
     sinks.write_tsv_single_file(traffic.traffic_totals(parsed.records), output, ["phone"],
                                 traffic.TOTALS_COLUMNS)
@@ -93,7 +95,7 @@ def totals_single_file_job(lines: DataFrame, output: str, quarantine: str | None
 def rank_by_total_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
     """All phones written in ascending order of total (ties by phone), with their position."""
     parsed = parsing.parse_flow_lines(lines, columns=["phone", "upload", "download"])
-    _write_quarantine(parsed.quarantine, quarantine)
+    _write_quarantine(parsed.quarantine, quarantine, output)
     ranked = ranking.with_position(traffic.traffic_totals(parsed.records), [F.col("total"), F.col("phone")])
     sinks.check_output_path(lines, output)
     sinks.write_tsv(ranked, output, [*traffic.TOTALS_COLUMNS, "position"], order_by=["position"])
@@ -103,7 +105,7 @@ def clean_records_job(lines: DataFrame, output: str, quarantine: str | None = No
                       single_sorted_file: bool = False) -> None:
     """Raw phone, upload and download of each line with 8+ fields; no shuffle unless sorted."""
     parsed = parsing.clean_flow_fields(lines)
-    _write_quarantine(parsed.quarantine, quarantine)
+    _write_quarantine(parsed.quarantine, quarantine, output)
     sinks.check_output_path(lines, output)
     columns = ["phone", "upload", "download"]
     if single_sorted_file:
@@ -116,7 +118,7 @@ def clean_records_job(lines: DataFrame, output: str, quarantine: str | None = No
 def access_log_report_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
     """``phone<TAB>report`` lines of the labelled access report, ordered by phone."""
     parsed = parsing.parse_access_lines(lines, columns=["phone", "upload", "download"])
-    _write_quarantine(parsed.quarantine, quarantine)
+    _write_quarantine(parsed.quarantine, quarantine, output)
     report = traffic.traffic_totals(parsed.records).select(
         "phone", access_report("upload", "download", "total").alias("report"))
     sinks.check_output_path(lines, output)
@@ -139,14 +141,14 @@ def traffic_by_prefix_job(lines: DataFrame, output: str, quarantine: str | None
     counters are exact whatever tasks are retried.
     """
     parsed = parsing.parse_flow_lines(lines, require_prefix=True, columns=["phone", "upload", "download"])
-    _write_quarantine(parsed.quarantine, quarantine)
+    bad_lines = _write_quarantine(parsed.quarantine, quarantine, output)
     checkpoint_dir(lines.sparkSession)
     per_phone = (traffic.with_bucket(traffic.sum_traffic(parsed.records, "phone", count_as="lines"))
                  .checkpoint())
     sinks.check_output_path(lines, output)
     sinks.write_buckets(per_phone, output, "bucket", ["phone"], traffic.TOTALS_COLUMNS)
     summary = per_phone.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("v"), F.count(F.lit(1)).alias("g")).first()
-    quarantined = parsed.quarantine.count()
+    quarantined = lines.sparkSession.read.parquet(bad_lines).count()
     return BucketCounters(summary["v"] + quarantined, summary["v"], quarantined, summary["g"])
 
 
@@ -154,7 +156,7 @@ def lowest_totals_job(totals_lines: DataFrame, output: str, quarantine: str | No
                       n: int = 3, ascending: bool = True) -> None:
     """Rows of the n lowest (or highest) distinct totals of earlier totals files."""
     parsed = parsing.parse_totals_lines(totals_lines)
-    _write_quarantine(parsed.quarantine, quarantine)
+    _write_quarantine(parsed.quarantine, quarantine, output)
     picked = ranking.extreme_distinct(parsed.records.drop("path", "line_no"), "total", n,
                                       ["phone", "upload", "download"], ascending=ascending)
     sinks.check_output_path(totals_lines, output)
@@ -184,7 +186,7 @@ def merge_totals_job(earlier_lines: DataFrame, flow: DataFrame, output: str,
     """Earlier totals files merged with fresh log totals; incoming totals are recomputed."""
     earlier = parsing.parse_totals_lines(earlier_lines)
     fresh = parsing.parse_flow_lines(flow, columns=["phone", "upload", "download"])
-    _write_quarantine(earlier.quarantine.unionByName(fresh.quarantine), quarantine)
+    _write_quarantine(earlier.quarantine.unionByName(fresh.quarantine), quarantine, output)
     merged = traffic.merge_totals(earlier.records, fresh.records)
     sinks.check_output_path(earlier_lines, output)
     sinks.check_output_path(flow, output)
@@ -196,21 +198,21 @@ def merge_totals_job(earlier_lines: DataFrame, flow: DataFrame, output: str,
 def parse_flow_lines_job(lines: DataFrame, output: str, quarantine: str) -> None:
     """Typed fixed-layout records as a Parquet table, with the quarantine beside it."""
     parsed = parsing.parse_flow_lines(lines)
-    _write_quarantine(parsed.quarantine, quarantine)
+    _write_quarantine(parsed.quarantine, quarantine, output)
     _write_table(parsed.records, output)
 
 
 def parse_access_lines_job(lines: DataFrame, output: str, quarantine: str) -> None:
     """Typed access-log records as a Parquet table, with the quarantine beside it."""
     parsed = parsing.parse_access_lines(lines)
-    _write_quarantine(parsed.quarantine, quarantine)
+    _write_quarantine(parsed.quarantine, quarantine, output)
     _write_table(parsed.records, output)
 
 
 def parse_totals_job(lines: DataFrame, output: str, quarantine: str) -> None:
     """Typed rows of earlier totals files as a Parquet table, with the quarantine beside it."""
     parsed = parsing.parse_totals_lines(lines)
-    _write_quarantine(parsed.quarantine, quarantine)
+    _write_quarantine(parsed.quarantine, quarantine, output)
     _write_table(parsed.records, output)
 
 

@@ -265,8 +265,12 @@ FROM flow_valid WHERE length(phone) >= 3
 
 def duplicate_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty line texts found at two or more positions, with their file count."""
-    lines = distinct_lines(_flow(spark, folder).select("path", "line_no", "line"))
-    return (lines.filter(F.col("line") != "")
+    lines = _flow(spark, folder).select("path", "line_no", "line").filter(F.col("line") != "")
+    # Few texts repeat, so hashes find them first and only those texts are shuffled.
+    places = distinct_lines(lines.select("path", "line_no", F.xxhash64("line").alias("_hash")))
+    repeated = places.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash")
+    lines = lines.join(repeated, F.xxhash64("line") == F.col("_hash"), "left_semi")
+    return (distinct_lines(lines)
             .groupBy("line")
             .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("path").alias("files"))
             .filter(F.col("occurrences") >= 2))

@@ -8,8 +8,8 @@ folder scan skips ``_``/``.`` names and does not descend into subfolders.
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +24,15 @@ class OutputOverlapsInput(ValueError):
     """The output path equals or contains a file the job reads."""
 
 
-def _local_path(uri: str) -> str:
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return os.path.normpath(os.path.abspath(parsed.path if parsed.scheme else uri))
-    return uri.rstrip("/")
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark will write it: with scheme and host, decoded, without a trailing slash."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return _plain(system.makeQualified(target).toString())
+
+
+def _plain(uri: str) -> str:
+    return re.sub("^file:/+", "file:/", uri).rstrip("/")
 
 
 def _input_files(df: DataFrame) -> list[str]:
@@ -48,11 +52,12 @@ def _input_files(df: DataFrame) -> list[str]:
 
 def check_output_path(df: DataFrame, path: str) -> None:
     """Raise :class:`OutputOverlapsInput` if writing ``path`` would clobber an input."""
-    out = _local_path(path)
-    for uri in _input_files(df):
-        src = _local_path(uri)
-        if src == out or src.startswith(out.rstrip("/") + "/"):
-            raise OutputOverlapsInput(f"output {path!r} holds input file {uri!r}")
+    out = _qualified(df.sparkSession, path)
+    # Input names come URL-encoded; files of one folder need one comparison.
+    names = {_plain(unquote(uri)) for uri in _input_files(df)}
+    for source in names | {name.rpartition("/")[0] for name in names}:
+        if source == out or source.startswith(out + "/"):
+            raise OutputOverlapsInput(f"output {path!r} holds the input {source!r}")
 
 
 def write_tsv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = OVERWRITE,
@@ -73,14 +78,14 @@ def write_tsv_single_file(df: DataFrame, path: str, order_by: list[str | Column]
                           columns: list[str] | None = None, mode: str = OVERWRITE) -> None:
     """Write one key-ordered text file.
 
-    The rows are range partitioned by key in parallel; the one writing task
-    that a single file requires then sorts each range in turn and appends
-    them in key order, never holding more than one range at a time.
+    A single file takes a single writing task.  It sorts the rows after they
+    have come together, spilling to disk, so their order does not depend on
+    the order in which they arrive.
     """
     check_output_path(df, path)
     cols = columns or df.columns
-    lines = df.orderBy(*order_by).select(tsv_line(*cols).alias("value"))
-    lines.coalesce(1).write.mode(mode).text(path)
+    lines = df.repartition(1).sortWithinPartitions(*order_by).select(tsv_line(*cols).alias("value"))
+    lines.write.mode(mode).text(path)
 
 
 def write_buckets(df: DataFrame, path: str, bucket_col: str, order_by: list[str],

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 LINE_KEY = ["path", "line_no"]
+# A scan of so few splits holds about a gigabyte at most.
+SMALL_SCAN = 8
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,9 +43,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A Parquet file holding one row group is read by a single task, which
     would then split, parse and pre-aggregate every line alone.  When the
-    scan has fewer partitions than the cluster runs tasks at once, the rows
-    are dealt round-robin over that many; inputs with enough splits (any
-    large table) pass through untouched, with no extra shuffle.
+    scan has at most ``SMALL_SCAN`` partitions, fewer than the cluster runs
+    tasks at once, the rows are dealt round-robin over that many.  Larger
+    tables pass through with no extra shuffle.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -51,7 +53,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    if partitions >= target:
+    if partitions >= target or partitions > SMALL_SCAN:
         return df
     return df.repartition(target)
 

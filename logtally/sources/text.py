@@ -25,8 +25,8 @@ def numbered_lines(spark: SparkSession, path: str, recursive: bool = False) -> D
     Files are read in ordinary splits, in parallel, so a huge file is not
     left to one task.  Within a split, rows keep file order and get
     consecutive ids; a table of one row per split (its line count) gives
-    each split's first line number in its file, and is broadcast: its size
-    is bounded by the number of input splits, not by the data.
+    each split's first line number in its file.  Spark broadcasts that table
+    while it is small.
     """
     scan = (spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
             .select(F.col("_metadata.file_path").alias("path"),
@@ -37,7 +37,7 @@ def numbered_lines(spark: SparkSession, path: str, recursive: bool = False) -> D
     earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = scan.join(F.broadcast(offsets), ["path", "_block"])
+    numbered = scan.join(offsets, ["path", "_block"])
     return numbered.select(
         "path", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line")
 
