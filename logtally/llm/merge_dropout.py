@@ -132,7 +132,9 @@ def segment_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, se
                 ids = flat[ranges((np.cumsum(sizes) - sizes)[place], sizes[place])]
                 ends = np.concatenate([[0], np.cumsum(sizes[place])])[offsets]
                 out = [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
-                for row in np.flatnonzero(cut.whole | (pc.equal(texts, "").to_numpy(zero_copy_only=False))):
+                # A space at the start can merge with the word mark before it.
+                odd = pc.or_(pc.starts_with(texts, " "), pc.equal(texts, "")).to_numpy(zero_copy_only=False)
+                for row in np.flatnonzero(cut.whole | odd):
                     text = texts[int(row)].as_py()
                     out[row] = np.array(agenda.segment(" " + text, int(of_text[row])) if text else [], np.int64)
                 counts = np.array([len(i) for i in out])

@@ -144,16 +144,17 @@ def fit(texts: list[str | None], labels: np.ndarray) -> dict:
 
 
 def score_texts(model: dict, texts: pa.Array) -> np.ndarray:
-    """The chance that each text is toxic."""
+    """The chance that each text is toxic; 0 for a text without words."""
     words = _read(texts)
     features = _features(words, model["table"], model["values"], model["grams"])
     codes, there, document = _windows(words)
     summary = _summary(window_logits(model["net"], features, codes, there), document, len(texts))
-    return 1 / (1 + np.exp(-np.clip(summary @ model["scale"], -30, 30)))
+    empty = pc.equal(pc.utf8_trim_whitespace(pc.fill_null(texts, "")), "").to_numpy(zero_copy_only=False)
+    return np.where(empty, 0.0, 1 / (1 + np.exp(-np.clip(summary @ model["scale"], -30, 30))))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample_rows: int = 2000,
-                   sample_chars: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> dict:
+def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample_rows: int = 1000,
+                   sample_chars: int = 8_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> dict:
     """Fit a model on labelled documents.
 
     At most ``sample_rows`` documents of each class train it, chosen by a
@@ -180,8 +181,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
 def score_toxicity(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the columns ``toxicity`` (0 to 1) and ``is_toxic`` (0.5 or more), from whole texts.
 
-    Only the text enters the score.  A null or empty text gets the score of
-    a text without words.  Columns of these names are replaced.
+    Only the text enters the score.  A null text or one without words scores
+    0.  Columns of these names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("toxicity", "is_toxic")]
     shared = docs.sparkSession.sparkContext.broadcast(model)
