@@ -40,8 +40,8 @@ from logtally.llm.anchors import run_hashes, segments
 from logtally.llm.chunks import ranges, text_batches
 from logtally.llm.storage import stored
 
-STRIPE = 1_500_000
-BUCKET_BYTES = 32_000_000
+STRIPE = 800_000
+BUCKET_BYTES = 16_000_000
 CROWDED = 2000
 WINDOWS_AT_ONCE = 150_000
 
