@@ -5,7 +5,8 @@ best piece first.  A hash keyed with a seed decides for each candidate merge
 whether it is skipped, so that words fall apart in different ways, and the
 same seed gives the same segmentation on every run and after every retry.
 The documents are spread over a few variants of the seed; a word is
-segmented once per variant and batch.
+segmented once per variant and batch, and the short words of a batch take
+their merges side by side in numpy.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from logtally.llm.chunks import chunked, ranges, text_batches
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
+# Words are merged side by side in tables of these widths; longer ones go one by one.
+WIDTHS = (6, 10, 16, 32)
+NO_MERGE = np.iinfo(np.int32).max
 
 
 class MergeAgenda:
@@ -49,12 +52,29 @@ class MergeAgenda:
         self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         self.texts = np.frombuffer(b"".join(texts), np.uint8)
         self.limit, self.seed = int(dropout * 2 ** 32), seed
+        self.places = np.full(size, NO_MERGE, np.int32)
+        self.places[best_first] = np.arange(len(best_first))
+        self.at_place = np.array(best_first, np.int32)
+        # A character outside the vocabulary gets a number above all ids; it merges with nothing.
+        self.outside = size
+        self.characters = np.arange(size, size + 0x110000, dtype=np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        self.characters[ord(" ")], self.characters[ord(SPACE)] = self.characters[ord(SPACE)], size + ord(SPACE)
+        merges = sorted((self.ids[piece[:cut]] << 32 | self.ids[piece[cut:]], i) for piece, i in self.ids.items()
+                        for cut in range(1, len(piece)) if piece[:cut] in self.ids and piece[cut:] in self.ids)
+        self.pairs = np.array([pair for pair, _ in merges] + [1 << 62], np.int64)
+        self.merged = np.array([i for _, i in merges] + [0], np.int32)
+
+    def _key(self, text: str, variant: int) -> int:
+        return zlib.crc32(text.encode()) ^ (self.seed * 0x9E3779B1 + variant * 0x85EBCA6B & 0xFFFFFFFF)
 
     def segment(self, text: str, variant: int = 0) -> list[int]:
         """The ids of ``text``; spaces become word marks, and a word mark in the text goes by its bytes."""
         parts: list[str | None] = [SPACE if c == " " else c if c != SPACE else "\0" + c for c in text]
         order, limit, count = self.order, self.limit, len(parts)
-        key = zlib.crc32(text.encode(), self.seed * 0x9E3779B1 + variant * 0x85EBCA6B & 0xFFFFFFFF)
+        key = self._key(text, variant)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
         agenda = [(order[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in order]
         heapify(agenda)
@@ -83,6 +103,85 @@ class MergeAgenda:
                     out.extend(self.bytes[b] for b in part.removeprefix("\0" if part != "\0" else "").encode())
         return out
 
+    def _candidates(self, left: np.ndarray, right: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The place of the merge of each ``left`` and ``right``; ``NO_MERGE`` if there is none or it is skipped."""
+        pairs = left.astype(np.int64) << 32 | right
+        row = np.searchsorted(self.pairs, pairs)
+        places = np.where(self.pairs[row] == pairs, self.places[self.merged[row]], NO_MERGE)
+        if self.limit:
+            mixed = keys ^ places.astype(np.uint64) * np.uint64(0x27D4EB2F) ^ starts.astype(np.uint64) * np.uint64(0x165667B1)
+            drawn = mixed * np.uint64(0x9E3779B1) >> np.uint64(7) & np.uint64(0xFFFFFFFF)
+            places[drawn < np.uint64(self.limit)] = NO_MERGE
+        return places
+
+    def segment_words(self, words: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has; the same as :meth:`segment` gives for each.
+
+        In each round every word takes the first merge of its own agenda.
+        Long words go through :meth:`segment`.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(lengths) - lengths
+        parts = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        salts = np.array([self._key("", v) for v in range(int(variants.max(initial=0)) + 1)], np.uint64)
+        keys = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint64, len(words)) ^ salts[variants]
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        for least, width in zip((0, *WIDTHS), WIDTHS):
+            rows = np.flatnonzero((lengths > least) & (lengths <= width))
+            columns = np.arange(width)
+            inside = columns < lengths[rows, None]
+            table = np.where(inside, parts[np.where(inside, starts[rows, None] + columns, 0)], -1)
+            done += self._merge_side_by_side(rows, table, keys[rows])
+        for row in np.flatnonzero(lengths > WIDTHS[-1]).tolist():
+            done.append((np.array([row]), np.array([self.segment(words[row], int(variants[row]))], np.int32)))
+        sizes = np.zeros(len(words), np.int64)
+        for rows, table in done:
+            sizes[rows] = (table >= 0).sum(axis=1)
+        ids = np.empty(int(sizes.sum()), np.int64)
+        firsts = np.cumsum(sizes) - sizes
+        for rows, table in done:
+            ids[ranges(firsts[rows], sizes[rows])] = table[table >= 0]
+        return self._with_bytes(ids, sizes)
+
+    def _with_bytes(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``ids`` with each character outside the vocabulary replaced by the ids of its bytes."""
+        outside = np.flatnonzero(ids >= self.outside)
+        if not len(outside):
+            return ids, sizes
+        characters, which = np.unique(ids[outside] - self.outside, return_inverse=True)
+        encoded = [[self.bytes[b] for b in chr(c).encode()] for c in characters.tolist()]
+        counts = np.ones(len(ids), np.int64)
+        counts[outside] = np.array([len(e) for e in encoded])[which]
+        out = np.repeat(ids, counts)
+        out[out >= self.outside] = [i for c in which.tolist() for i in encoded[c]]
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(sizes)])]
+        return out, np.diff(ends)
+
+    def _merge_side_by_side(self, rows: np.ndarray, parts: np.ndarray,
+                            keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the ``parts`` of one word per row until none can be merged; gives rows as they are finished."""
+        starts = np.broadcast_to(np.arange(parts.shape[1], dtype=np.int32), parts.shape)
+        places = self._candidates(parts[:, :-1], parts[:, 1:], starts[:, :-1], keys[:, None])
+        while len(rows) and places.shape[1]:
+            best = places.argmin(axis=1)
+            found = places[np.arange(len(rows)), best]
+            going = found < NO_MERGE
+            yield rows[~going], parts[~going]
+            if not going.any():
+                return
+            rows, parts, starts, places = rows[going], parts[going], starts[going], places[going]
+            keys, best, each = keys[going], best[going], np.arange(int(going.sum()))
+            parts[each, best] = self.at_place[found[going]]
+            # The right part of each merge leaves its row, and the merge its agenda.
+            stays = np.arange(parts.shape[1]) != best[:, None] + 1
+            parts, starts = (a[stays].reshape(len(rows), -1) for a in (parts, starts))
+            places = places[stays[:, 1:]].reshape(len(rows), -1)
+            for side in (best - 1, best):
+                near = np.flatnonzero((side >= 0) & (side < places.shape[1]))
+                at = side[near]
+                places[near, at] = self._candidates(parts[near, at], parts[near, at + 1], starts[near, at], keys[near])
+        yield rows, parts
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that ``ids`` stand for, and how many each gives."""
         sizes = self.text_sizes[ids]
@@ -106,7 +205,6 @@ def segment_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, se
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         agenda = MergeAgenda(model_path, dropout, seed)
-        known: dict[tuple[int, str], list[int]] = {}
         for batch in batches:
             for part in text_batches(batch):
                 texts = pc.fill_null(part.column("text"), "")
@@ -116,19 +214,8 @@ def segment_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, se
                 words = cut.words.to_pylist()
                 codes, offsets = cut.codes, cut.offsets.copy()
                 keys, place = np.unique(codes * variants + np.repeat(of_text, np.diff(offsets)), return_inverse=True)
-                found = []
-                for key in keys.tolist():
-                    word, v = words[key // variants], key % variants
-                    if word[:1] != " ":
-                        word = " " + word
-                    ids = known.get((v, word))
-                    if ids is None:
-                        ids = agenda.segment(word, v)
-                        if len(known) < CACHED_WORDS:
-                            known[v, word] = ids
-                    found.append(ids)
-                sizes = np.fromiter(map(len, found), np.int64, len(found))
-                flat = np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum()))
+                spaced = [w if w[:1] == " " else " " + w for w in words]
+                flat, sizes = agenda.segment_words([spaced[i] for i in (keys // variants).tolist()], keys % variants)
                 ids = flat[ranges((np.cumsum(sizes) - sizes)[place], sizes[place])]
                 ends = np.concatenate([[0], np.cumsum(sizes[place])])[offsets]
                 out = [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from logtally.llm.jaccard_forest import similar_documents
 from logtally.llm.line_dedup import remove_repeated_lines
-from logtally.llm.merge_dropout import segment_documents
+from logtally.llm.merge_dropout import MergeAgenda, segment_documents
 from logtally.llm.packing import choose_cuts, pack_documents
 from logtally.llm.suffix_dedup import remove_repeated_strings
 from logtally.llm.token_counts import count_tokens
@@ -119,6 +119,16 @@ def test_segmentation_varies_and_decodes(docs, nothing):
     assert segment_documents(nothing, path).count() == 0
 
 
+def test_words_merged_side_by_side_equal_those_merged_alone():
+    agenda = MergeAgenda(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2, 7)
+    words = ["", " ", "a", " the", " segmentation", " ▁x", "\0", " 漢字かな", "  ", " " + "long" * 12, "é🙂", " the"] * 4
+    variants = np.arange(len(words)) % 4
+    ids, sizes = agenda.segment_words(words, variants)
+    ends = np.cumsum(sizes)
+    assert [ids[b - n:b].tolist() for n, b in zip(sizes, ends)] == [
+        agenda.segment(w, int(v)) for w, v in zip(words, variants)]
+
+
 def test_strings_seen_earlier_are_removed(docs, nothing):
     seen, expected = set(), {}
     for i, t, *_ in sorted(made_up_rows()):
