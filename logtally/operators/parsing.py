@@ -92,15 +92,8 @@ def _finish(parsed: DataFrame, available: dict[str, Column], columns: list[str]
     return Parsed(records, quarantine)
 
 
-def parse_flow_lines(lines: DataFrame, require_prefix: bool = False, dedupe: bool = True,
-                     columns: list[str] | None = None, quarantine_extra: list[str] | None = None) -> Parsed:
-    """Fixed-layout traffic lines as typed records.
-
-    Valid lines have at least eight fields and ASCII-integer fields 6 and 7;
-    with ``require_prefix`` the phone must also have three characters.
-    ``columns`` picks the record columns (default: all of them), so that
-    aggregations shuffle only what they use.
-    """
+def _checked_flow(lines: DataFrame, require_prefix: bool) -> DataFrame:
+    """Fixed-layout lines with phone and measures, and the first reason why a line is bad."""
     f = F.col("_f")
     staged = _split(lines, []).select(
         "*",
@@ -115,7 +108,28 @@ def parse_flow_lines(lines: DataFrame, require_prefix: bool = False, dedupe: boo
     ]
     if require_prefix:
         checks.append((~has_full_prefix("phone"), SHORT_PHONE))
-    staged = staged.withColumn("reason", _first_reason(*checks))
+    return staged.withColumn("reason", _first_reason(*checks))
+
+
+def flow_outcomes(lines: DataFrame, require_prefix: bool = False) -> DataFrame:
+    """``(phone, reason)`` for each fixed-layout line: the phone of a valid one, the reason of a bad one."""
+    reason = F.col("reason")
+    outcome = {"phone": F.when(reason.isNull(), F.col("phone")), "reason": reason}
+    return (_behind_barrier(_checked_flow(lines, require_prefix), list(LINE_KEY), outcome)
+            .distinct().select("phone", "reason"))
+
+
+def parse_flow_lines(lines: DataFrame, require_prefix: bool = False, dedupe: bool = True,
+                     columns: list[str] | None = None, quarantine_extra: list[str] | None = None) -> Parsed:
+    """Fixed-layout traffic lines as typed records.
+
+    Valid lines have at least eight fields and ASCII-integer fields 6 and 7;
+    with ``require_prefix`` the phone must also have three characters.
+    ``columns`` picks the record columns (default: all of them), so that
+    aggregations shuffle only what they use.
+    """
+    f = F.col("_f")
+    staged = _checked_flow(lines, require_prefix)
     all_cols = {
         "path": F.col("path"),
         "line_no": F.col("line_no"),

@@ -27,7 +27,7 @@ from logtally.operators.records import current_versions, drop_repeated_deliverie
 from logtally.session import checkpoint_dir
 from logtally.sources import sinks
 from logtally.sources.text import numbered_lines, read_lines, read_totals
-from logtally.streaming.changelog import append_batch
+from logtally.streaming.changelog import append_batch, merge_batches, read_batches
 
 
 def lines_from_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -237,7 +237,12 @@ def upsert_records_job(deliveries: DataFrame, target: str, batch_id: int) -> Non
 
 def read_current_records(spark: SparkSession, target: str) -> DataFrame:
     """The current version of every record held in an upserted table."""
-    return current_versions(spark.read.parquet(target).drop("batch"))
+    return current_versions(read_batches(spark, target).drop("batch"))
+
+
+def merge_records_job(spark: SparkSession, target: str) -> str:
+    """Store the upserted table with one row per record; returns the path of the merged rows."""
+    return merge_batches(spark, target, ["record_id"], version="arrived")
 
 
 def copy_text_job(spark: SparkSession, source: str, target: str, recursive: bool = False) -> int:

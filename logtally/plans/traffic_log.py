@@ -235,20 +235,16 @@ def job_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
     Counting with aggregations (not accumulators) keeps the numbers exact
     under retries and re-executed tasks.  Valid and quarantined lines are
-    counted apart, each after its own narrow deduplication, so no full line
-    text is shuffled for the valid majority.
+    counted in one pass; the quarantined ones form the group without a phone.
     """
-    parsed = parsing.parse_flow_lines(_flow(spark, folder), require_prefix=True, columns=["phone"])
-    per_phone = parsed.records.groupBy("phone").agg(F.count(F.lit(1)).alias("n"))
-    valid = per_phone.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("valid_records"),
-                          F.count(F.lit(1)).alias("output_groups"))
-    quarantined = parsed.quarantine.select(F.count(F.lit(1))).scalar()
-    return valid.select(
-        (F.col("valid_records") + quarantined).alias("input_records"),
-        "valid_records",
-        quarantined.alias("quarantined_records"),
-        "output_groups",
-    )
+    per_phone = parsing.flow_outcomes(_flow(spark, folder), require_prefix=True).groupBy("phone").agg(
+        F.count(F.lit(1)).alias("n"))
+    valid = F.col("phone").isNotNull()
+    return per_phone.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("input_records"),
+        F.coalesce(F.sum(F.when(valid, F.col("n"))), F.lit(0)).alias("valid_records"),
+        F.coalesce(F.sum(F.when(~valid, F.col("n"))), F.lit(0)).alias("quarantined_records"),
+        F.count("phone").alias("output_groups"))
 
 
 JOB_METRICS_SQL = f"""
