@@ -185,7 +185,9 @@ def normalized_phone_totals(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = _current(spark, folder, ["phone", "upload", "download"]).filter(F.col("phone").isNotNull())
     per_spelling = rows.groupBy("phone").agg(F.count(F.lit(1)).alias("records"), *_sums())
-    tidied = per_spelling.withColumn("phone", tidy_phone("phone")).filter(F.col("phone") != "")
+    # The filter stays above a one-row generator; pushed below a projection, it would tidy each spelling again.
+    tidied = per_spelling.select("records", "upload", "download", F.explode(F.array(tidy_phone("phone"))).alias("phone"))
+    tidied = tidied.filter(F.col("phone") != "")
     return _with_total(tidied.groupBy("phone").agg(
         F.count(F.lit(1)).alias("spellings"),
         F.sum("records").cast("bigint").alias("records"),

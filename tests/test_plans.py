@@ -57,6 +57,11 @@ def test_distinct_audience_counts_do_not_expand(spark, sf0001):
     assert "Expand" not in plan(records.phone_device_counts(spark, sf0001))
 
 
+def test_each_spelling_is_tidied_once(spark, sf0001):
+    initial = plan(records.normalized_phone_totals(spark, sf0001)).split("Initial Plan")[-1]
+    assert len(re.findall(r"ArrowEvalPython", initial)) == 1
+
+
 def test_spread_only_touches_under_partitioned_scans(spark, tmp_path):
     from logtally.sources.tables import spread
 
