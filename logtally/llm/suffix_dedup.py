@@ -118,29 +118,43 @@ def _segments_of(batch: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
 
 
 def _first_of_equal(s: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The order by anchor, content and place, and which rows of it are the first of their content."""
+    """The order by anchor, content and place, and which rows of it are the first of their content.
+
+    Equal documents share their places; a place that comes again is left out.
+    """
     order = np.lexsort((s["start"], s["version"], s["id"], s["content"], s["key"]))
-    key, content = s["key"][order], s["content"][order]
-    first = np.ones(len(order), bool)
-    first[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
-    return order, first
+
+    def changes(*fields: str) -> np.ndarray:
+        changed = np.ones(len(order), bool)
+        changed[1:] = np.any([s[f][order[1:]] != s[f][order[:-1]] for f in fields], axis=0)
+        return changed
+
+    first = changes("key", "content")
+    new = first | changes("id", "version", "start")
+    return order[new], first[new]
 
 
-def repeated_windows(texts: np.ndarray, offsets: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+def repeated_windows(texts: np.ndarray, offsets: np.ndarray, counts: np.ndarray, length: int,
+                     *origin: np.ndarray) -> np.ndarray:
     """For pieces of ``texts`` in corpus order: which of their windows start with a string that occurs earlier.
 
     Piece i has ``counts[i]`` suffixes from ``offsets[i]``.  They are put in
     suffix order over their first ``length`` bytes; equal ones keep corpus
     order, so that the longest previous factor reaches ``length`` exactly if
-    the suffix just above is equal that far.
+    the suffix just above is equal that far.  ``origin`` tells the place of
+    each suffix in the corpus: pieces of equal documents can hold the same
+    place several times, and it does not repeat itself.
     """
     places = ranges(offsets, counts)
     suffixes = np.lib.stride_tricks.sliding_window_view(texts, length)[places]
     keys = suffixes.view(f"S{length}").ravel()
     order = np.argsort(keys, kind="stable")
     ordered = suffixes[order]
+    first = np.ones(len(places), bool)
+    first[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
+    earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(places)), 0))]
     repeated = np.zeros(len(places), bool)
-    repeated[order[1:]] = (ordered[1:] == ordered[:-1]).all(axis=1)
+    repeated[order] = np.any([o[order] != o[earliest] for o in origin], axis=0)
     return repeated
 
 
@@ -214,10 +228,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
                 .agg(F.collect_list(F.struct("start", "count", "key", "content")).alias("_parts")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
             for part in text_batches(batch.filter(batch.column("_parts").is_valid()), text_col):
                 pieces = []
                 for i, version, text, parts in zip(*[part.column(c) for c in ("_id", "_version", text_col, "_parts")]):
+                    if (i, version) == last:  # the join puts equal documents next to each other; one speaks for all
+                        continue
+                    last = i, version
                     data = np.frombuffer(text.as_buffer(), np.uint8)
                     start, count, key, crowded = _joined(parts.as_py(), "start", "count", "key", "content")
                     start, count = start.astype(np.int64), count.astype(np.int64)
@@ -231,6 +249,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
                         count = np.concatenate([count[crowded == 0], np.ones(len(places), np.int64)])
                     pieces.append((np.full(len(start), i.as_py()), np.full(len(start), version.as_py()), start, count, key,
                                    data[ranges(start, count + length - 1)]))
+                if not pieces:
+                    continue
                 i, version, start, count, key, data = (np.concatenate(p) for p in zip(*pieces))
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
                 order, sizes = np.argsort(bucket, kind="stable"), count + length - 1
@@ -254,9 +274,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
             stop = max(at + 1, int(np.searchsorted(totals, totals[at] + WINDOWS_AT_ONCE, side="right")) - 1)
             own = order[edges[at]:edges[stop]]
             # Across anchors the corpus order does not hold, but equal strings have equal anchors.
-            hit = repeated_windows(data, offsets[own], count[own], length)
-            row = np.repeat(own, count[own])[hit]
-            repeated.append((row, ranges(s["start"][own], count[own])[hit]))
+            row, start = np.repeat(own, count[own]), ranges(s["start"][own], count[own])
+            hit = repeated_windows(data, offsets[own], count[own], length, s["id"][row], s["version"][row], start)
+            repeated.append((row[hit], start[hit]))
             at = stop
         row, start = (np.concatenate(p) for p in zip(*repeated))
         again = {"id": s["id"][row], "version": s["version"][row], "start": start, "count": np.ones(len(row), np.int64)}

@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from corpus_pipeline import without_near_copies
 from logtally.llm.jaccard_forest import similar_documents
 from logtally.llm.line_dedup import remove_repeated_lines
 from logtally.llm.merge_dropout import MergeAgenda, segment_documents
@@ -147,6 +148,22 @@ def test_strings_seen_earlier_are_removed(docs, nothing):
     assert remove_repeated_strings(nothing).count() == 0
 
 
+def test_equal_rows_do_not_repeat_each_other(spark):
+    rng = random.Random(4)
+    short, other, long = (" ".join(str(rng.random()) for _ in range(n)) for n in (20, 20, 26_000))
+    rows = [(5, short), (5, short), (None, other), (None, other), (7, short), (8, other), (9, long), (9, long), (9, long)]
+    expected = sorted([(5, short), (5, short), (0, other), (0, other), (7, ""), (8, ""), (9, long), (9, long), (9, long)])
+    for parts in (1, 4):
+        cut = remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(parts))
+        assert sorted((r.doc_id or 0, bytes(r.kept_bytes).decode()) for r in cut.collect()) == expected
+
+
+def test_one_of_several_equal_rows_stays(spark):
+    rows = [(5, "a b c d e f g"), (5, "a b c d e f g"), (6, "a b c d e f g"), (None, "h i j"), (None, "h i j"), (7, None), (7, None)]
+    kept = without_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "h i j"), (5, "a b c d e f g"), (7, None)]
+
+
 def test_repeated_lines_go_from_the_later_place(spark, nothing):
     long = "a line that is long enough to count as a run of its own, all alone"
     rows = [(1, f"x\n{long}\ny", "a", 1), (2, f"{long} \nnew", "b", 2), (3, "p\nq\nr\ns", "c", 3), (4, "0\np\nq\nr\n1\nx", "d", 4),
