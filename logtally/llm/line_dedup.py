@@ -1,14 +1,13 @@
-"""Removal of repeated runs of lines, by winnowing over line hashes.
+"""Removal of repeated runs of lines, by hashes of short runs.
 
-Of every few consecutive lines the one with the smallest hash is a
-fingerprint, so two texts that share that many lines in a row share a
-fingerprint whatever surrounds them; a long line is a run of its own and
-always one.  Each fingerprint is matched with its first occurrence in the
-corpus, the match is extended both ways over equal lines, and the run is
-deleted from the later place.
+A run is worth deleting if it has a few lines or enough characters.  The
+shortest such runs, at every line, are each matched with their first
+occurrence in the corpus; any longer repeated run is made up of them, so it
+is found whole whatever surrounds it, also if its parts first occurred in
+different places.
 
 Everything is column expressions and joins.  Until the end only hashes
-move; a line that occurs in very many documents is matched with one row,
+move; a run that occurs in very many documents is matched with one row,
 its first occurrence, never with all the others.
 """
 
@@ -24,14 +23,18 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _fingerprints(keys: Column, sizes: Column, window: int, long_line: int) -> Column:
-    """Positions (from 0) of the lines that are the smallest of a window, or long."""
-    def smallest(key: Column, i: Column) -> Column:
-        starts = F.sequence(F.greatest(i - (window - 1), F.lit(0)), i)
-        return F.exists(starts, lambda s: F.array_min(F.slice(keys, s + 1, window)) == key)
+def _shortest_runs(keys: Column, sizes: Column, window: int, long_line: int) -> Column:
+    """``(line, stop, key)`` of every run of ``window`` lines, and of every shorter one with ``long_line`` characters."""
+    def of_length(count: int) -> Column:
+        def run(_: Column, i: Column) -> Column:
+            whole = i + count <= F.size(keys)
+            if count < window:
+                whole &= F.aggregate(F.slice(sizes, i + 1, count), F.lit(0), lambda total, size: total + size) >= long_line
+            return F.when(whole, F.struct(i.alias("line"), (i + count).alias("stop"), F.xxhash64(F.slice(keys, i + 1, count)).alias("key")))
 
-    marked = F.transform(keys, lambda key, i: F.when((F.element_at(sizes, i + 1) >= long_line) | smallest(key, i), i))
-    return F.filter(marked, lambda i: i.isNotNull())
+        return F.filter(F.transform(keys, run), lambda r: r.isNotNull())
+
+    return F.concat(*[of_length(count) for count in range(1, window + 1)])
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3, long_line: int = 60,
@@ -56,26 +59,18 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, long_line: int = 60,
                             F.transform(lines, lambda line: F.length(line)).alias("sizes"))
                     .groupBy("document").agg(F.first("keys").alias("keys"), F.first("sizes").alias("sizes")), "line-hashes")
 
-    marks = hashed.select("document", "keys", F.explode(_fingerprints(F.col("keys"), F.col("sizes"), window, long_line)).alias("line"))
-    marks = marks.select("document", "line", F.element_at("keys", F.col("line") + 1).alias("key"))
+    marks = hashed.select("document", F.inline(_shortest_runs(F.col("keys"), F.col("sizes"), window, long_line)))
     first = (marks.groupBy("key").agg(F.min(F.struct("document", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select("key", "first.document", "first.line").toDF("key", "source", "source_line"))
-    # Matches at the same distance between the same documents extend to the same runs.
-    matches = (marks.join(first, "key").filter(F.struct("document", "line") > F.struct("source", "source_line"))
-               .select("document", "source", (F.col("line") - F.col("source_line")).alias("shift")).distinct())
-
-    sources = hashed.select(F.col("document").alias("source"), F.col("keys").alias("source_keys"))
-    there = F.col("line") - F.col("shift")
-    equal = (matches.join(sources, "source").join(hashed, "document")
-             .select("document", "source", "shift", "source_keys", F.posexplode(F.arrays_zip("keys", "sizes")).alias("line", "own"))
-             .filter((there >= 0) & (there < F.size("source_keys")))
-             .filter(F.col("own.keys") == F.element_at("source_keys", there.cast("int") + 1))
-             .select("document", "source", "shift", "line", F.col("own.sizes").alias("size")))
-    along = Window.partitionBy("document", "source", "shift").orderBy("line")
-    runs = (equal.withColumn("run", F.col("line") - F.row_number().over(along))
-            .groupBy("document", "source", "shift", "run")
-            .agg(F.min("line").alias("from"), F.max("line").alias("to"), F.sum("size").alias("size"))
-            .filter((F.col("to") - F.col("from") + 1 >= window) | (F.col("size") >= long_line)))
+             .filter("n > 1").select("key", "first"))
+    repeated = marks.join(first, "key").filter(F.struct("document", "line") > F.col("first")).select("document", "line", "stop")
+
+    # Runs that overlap or touch are put together.
+    along = Window.partitionBy("document").orderBy("line")
+    reach = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("line") <= reach, 0).otherwise(1)
+    runs = (repeated.withColumn("opens", opens)
+            .withColumn("run", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("document", "run").agg(F.min("line").alias("from"), (F.max("stop") - 1).alias("to")))
     removed = (runs.groupBy("document").agg(F.collect_set(F.struct("from", "to")).alias("_runs"))
                .withColumnRenamed("document", "_document"))
 

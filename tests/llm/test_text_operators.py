@@ -174,6 +174,25 @@ def test_repeated_lines_go_from_the_later_place(spark, nothing):
     assert remove_repeated_lines(nothing).count() == 0
 
 
+def test_every_repeated_run_of_lines_goes(spark):
+    rng = random.Random(6)
+    lines = ["", "", "", "a", "b", "c", "d", "e" * 35, "f" * 35, "g" * 70]
+    texts = [[rng.choice(lines) for _ in range(rng.randint(1, 12))] for _ in range(60)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for start in range(len(text)):
+            for stop in range(start + 1, len(text) + 1):
+                run = tuple(text[start:stop])
+                if len(run) >= 3 or sum(map(len, run)) >= 60:
+                    gone |= set(range(start, stop)) if run in seen else set()
+                    seen.add(run)
+        expected[i] = [line for k, line in enumerate(text) if k not in gone]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.doc_id: (r.text, r.n_lines - r.n_removed) for r in remove_repeated_lines(docs).collect()} == {
+        i: ("\n".join(kept), len(kept)) for i, kept in expected.items()}
+
+
 def test_links_equal_all_pairs(spark, nothing):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(500)]
