@@ -3,8 +3,9 @@
 A filter is a direction; it holds the vectors that lie within its cap.  Two
 vectors at a small angle almost always share a cap, and few others do.  The
 directions are all combinations of short random codewords, one for each
-quarter of the dimensions, so a vector's filters are found by list decoding:
-the best sums of codeword products, without looking at every direction.
+quarter of randomly turned axes, so a vector's filters are found by list
+decoding: the best sums of codeword products, without looking at every
+direction.
 
 Vectors of a label meet in the filters they share, and every meeting is
 verified by the exact cosine.  That settles which vectors belong together;
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,42 +25,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.cells import cells, grouped, local_roots
+from logtally.llm.chunks import ranges
 from logtally.llm.storage import stored
 from logtally.operators.graph import connected_components
 
 QUARTERS, CODEWORDS = 4, 16
 #: A vector takes the directions nearer than this many standard deviations of a random vector ...
 CAP = 3.4
-#: ... but at least, and at most, its best few.
-FEWEST, MOST = 10, 24
+#: ... but at least its best few.
+FEWEST = 10
 
 
+@cache
 def codewords(width: int, seed: int = 11) -> np.ndarray:
-    """Unit codewords for each quarter of vectors of ``width`` dimensions (filled up to a multiple of four)."""
-    words = np.random.default_rng(seed).standard_normal((QUARTERS, CODEWORDS, -(-width // QUARTERS)))
-    return words / np.linalg.norm(words, axis=2, keepdims=True)
+    """Unit codewords for vectors of ``width`` dimensions, by quarter.
+
+    The quarters are those of randomly turned axes, so that every vector has
+    its length spread over all of them, however few components hold it.
+    """
+    rng = np.random.default_rng(seed)
+    size = -(-width // QUARTERS)
+    words = rng.standard_normal((QUARTERS, CODEWORDS, size))
+    words /= np.linalg.norm(words, axis=2, keepdims=True)
+    axes = np.linalg.qr(rng.standard_normal((QUARTERS * size, QUARTERS * size)))[0].reshape(QUARTERS, size, -1)
+    return (words @ axes)[:, :, :width]
 
 
-def decode_filters(units: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The filters of each unit vector, best first, filled up with -1 to ``MOST`` columns."""
+def decode_filters(units: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All filters of the unit vectors, as rows of ``units`` and the filter each of them takes."""
     count, width = units.shape
-    padded = np.zeros((count, QUARTERS * words.shape[2]))
-    padded[:, :width] = units
-    products = np.einsum("nqd,qcd->nqc", padded.reshape(count, QUARTERS, -1), words) / math.sqrt(QUARTERS)
+    products = (units @ words.reshape(-1, width).T).reshape(count, QUARTERS, CODEWORDS) / math.sqrt(QUARTERS)
 
-    def best_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sums = (a[:, :, None] + b[:, None, :]).reshape(count, -1)
-        order = np.argsort(-sums, axis=1)[:, :MOST]  # the best MOST combinations use no others
+        order = np.argsort(-sums, axis=1)
         return order, np.take_along_axis(sums, order, axis=1)
 
-    left, left_sums = best_pairs(products[:, 0], products[:, 1])
-    right, right_sums = best_pairs(products[:, 2], products[:, 3])
-    sums = (left_sums[:, :, None] + right_sums[:, None, :]).reshape(count, -1)
-    names = (left[:, :, None] * CODEWORDS ** 2 + right[:, None, :]).reshape(count, -1)
-    order = np.argsort(-sums, axis=1)[:, :MOST]
-    inside = np.take_along_axis(sums, order, axis=1) >= CAP / math.sqrt(width)
-    inside[:, :FEWEST] = True
-    return np.where(inside, np.take_along_axis(names, order, axis=1), -1).astype(np.int32)
+    left, left_sums = pairs(products[:, 0], products[:, 1])
+    right, right_sums = pairs(products[:, 2], products[:, 3])
+    # The best few combinations use no others than the best few of each side.
+    best = (left_sums[:, :FEWEST, None] + right_sums[:, None, :FEWEST]).reshape(count, -1)
+    least = np.minimum(np.partition(best, -FEWEST, axis=1)[:, -FEWEST], CAP / math.sqrt(width)) - 1e-9
+    row, place = np.nonzero(left_sums + right_sums[:, :1] >= least[:, None])
+    # Sums lie between -1 and 1: with 4 added per row, one search finds how far down the right side each left one goes.
+    falling = (4.0 * np.arange(count)[:, None] - right_sums).ravel()
+    ends = np.searchsorted(falling, 4.0 * row + np.minimum(left_sums[row, place] - least[row], 1.5), side="right")
+    partners = ends - row * CODEWORDS ** 2
+    row, place = np.repeat(row, partners), np.repeat(place, partners)
+    return row, left[row, place] * CODEWORDS ** 2 + right[row, ranges(np.zeros(len(partners), np.int64), partners)]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -73,11 +87,10 @@ def _with_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             part = batch.filter(pa.array(widths == width))
             vectors = part.column("v").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             units = _unit(vectors)
-            filters = decode_filters(units, codewords(int(width)))
-            row, place = np.nonzero(filters >= 0)
+            row, filters = decode_filters(units, codewords(int(width)))
             taken = part.take(pa.array(row))
             yield pa.record_batch({
-                "label": taken.column("label"), "filter": filters[row, place].astype(np.int64) + (int(width) << 32),
+                "label": taken.column("label"), "filter": filters.astype(np.int64) + (int(width) << 32),
                 "node": taken.column("node"), "unit": pa.array([u.tobytes() for u in units]).take(pa.array(row))})
 
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from logtally.llm.cap_filters import similar_vectors
+from logtally.llm.cap_filters import CAP, FEWEST, codewords, decode_filters, similar_vectors
 from logtally.llm.exact_topk import exact_top_k
 from logtally.llm.gated_network import _gradients, _pool, _run, new_network
 from logtally.llm.toxicity import score_toxicity, train_toxicity
@@ -39,6 +39,28 @@ def test_vector_links_equal_brute_force(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_filters_are_all_directions_above_the_cap():
+    units = np.random.default_rng(3).standard_normal((50, 48))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    a, b, c, d = codewords(48)
+    every = (a[:, None, None, None] + b[:, None, None] + c[:, None] + d).reshape(-1, 48) / 2
+    near = units @ every.T
+    row, filters = decode_filters(units, codewords(48))
+    for i in range(len(units)):
+        wanted = set(np.flatnonzero(near[i] >= CAP / 48 ** 0.5)) | set(np.argsort(-near[i])[:FEWEST])
+        assert sorted(filters[row == i]) == sorted(wanted)
+
+
+def test_pairs_with_their_length_in_few_components_are_linked(spark):
+    rng = np.random.default_rng(8)
+    strong = np.repeat(rng.standard_normal((100, 16)), 2, axis=0)
+    x = np.concatenate([strong, rng.standard_normal((200, 48)) * 0.02], axis=1).astype(np.float32)
+    units = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    found = similar_vectors(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], SCHEMA)).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(links.tolist())) and links.min() == 1
+
+
 def test_top_k_equals_brute_force(spark):
     rows = made_up_vectors()
     x = np.floor(64 * np.array([r[1] for r in rows], np.float64)).astype(int)
