@@ -1,12 +1,12 @@
 """Varied subword segmentations that decode to the same text.
 
 Byte-pair merges of a SentencePiece vocabulary are taken from an agenda,
-best piece first.  A hash keyed with a seed decides for each candidate merge
-whether it is skipped, so that words fall apart in different ways, and the
-same seed gives the same segmentation on every run and after every retry.
-The documents are spread over a few variants of the seed; a word is
-segmented once per variant and batch, and the short words of a batch take
-their merges side by side in numpy.
+best piece first.  A hash decides for each candidate merge whether it is
+skipped.  It is keyed with a seed, the document and the place of the word, so
+that a word falls apart in different ways wherever it occurs, and the same
+seed gives the same segmentation on every run and after every retry.  The
+short words of a batch take their merges side by side in numpy, and
+occurrences of a word share the work as long as they skip the same merges.
 """
 
 from __future__ import annotations
@@ -21,18 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.llm.anchors import mixed
 from logtally.llm.chunks import chunked, ranges, text_batches
 
 SPACE = "▁"
 # Words are merged side by side in tables of these widths; longer ones go one by one.
 WIDTHS = (6, 10, 16, 32)
 NO_MERGE = np.iinfo(np.int32).max
+# Factors of the hash that decides which merges are skipped.
+PLACE, START, MIX = 0x27D4EB2F, 0x165667B1, 0x9E3779B97F4A7C15
+ALL_BITS = 2 ** 64 - 1
 
 
 class MergeAgenda:
     """Encoding and decoding with a SentencePiece byte-pair model with byte fallback."""
 
-    def __init__(self, model_path: str, dropout: float, seed: int):
+    def __init__(self, model_path: str, dropout: float):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_path)
@@ -51,7 +55,7 @@ class MergeAgenda:
         self.text_sizes = np.array([len(t) for t in texts])
         self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         self.texts = np.frombuffer(b"".join(texts), np.uint8)
-        self.limit, self.seed = int(dropout * 2 ** 32), seed
+        self.limit = int(dropout * 2 ** 32)
         self.places = np.full(size, NO_MERGE, np.int32)
         self.places[best_first] = np.arange(len(best_first))
         self.at_place = np.array(best_first, np.int32)
@@ -67,14 +71,13 @@ class MergeAgenda:
         self.pairs = np.array([pair for pair, _ in merges] + [1 << 62], np.int64)
         self.merged = np.array([i for _, i in merges] + [0], np.int32)
 
-    def _key(self, text: str, variant: int) -> int:
-        return zlib.crc32(text.encode()) ^ (self.seed * 0x9E3779B1 + variant * 0x85EBCA6B & 0xFFFFFFFF)
+    def segment(self, text: str, key: int = 0) -> list[int]:
+        """The ids of ``text``; spaces become word marks, and a word mark in the text goes by its bytes.
 
-    def segment(self, text: str, variant: int = 0) -> list[int]:
-        """The ids of ``text``; spaces become word marks, and a word mark in the text goes by its bytes."""
+        ``key``, a number of 64 bits, decides which merges are skipped.
+        """
         parts: list[str | None] = [SPACE if c == " " else c if c != SPACE else "\0" + c for c in text]
         order, limit, count = self.order, self.limit, len(parts)
-        key = self._key(text, variant)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
         agenda = [(order[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in order]
         heapify(agenda)
@@ -83,7 +86,8 @@ class MergeAgenda:
             j = after[i]
             if parts[i] is None or j >= count or parts[i] + parts[j] != pair:
                 continue
-            if limit and ((key ^ place * 0x27D4EB2F ^ i * 0x165667B1) * 0x9E3779B1 >> 7) & 0xFFFFFFFF < limit:
+            drawn = (key ^ place * PLACE ^ i * START) * MIX & ALL_BITS
+            if (drawn ^ drawn >> 32) * MIX >> 32 & 0xFFFFFFFF < limit:
                 continue
             parts[i], parts[j] = pair, None
             after[i] = k = after[j]
@@ -103,45 +107,51 @@ class MergeAgenda:
                     out.extend(self.bytes[b] for b in part.removeprefix("\0" if part != "\0" else "").encode())
         return out
 
-    def _candidates(self, left: np.ndarray, right: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The place of the merge of each ``left`` and ``right``; ``NO_MERGE`` if there is none or it is skipped."""
+    def _candidates(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of the merge of each ``left`` and ``right``; ``NO_MERGE`` if there is none."""
         pairs = left.astype(np.int64) << 32 | right
         row = np.searchsorted(self.pairs, pairs)
-        places = np.where(self.pairs[row] == pairs, self.places[self.merged[row]], NO_MERGE)
-        if self.limit:
-            mixed = keys ^ places.astype(np.uint64) * np.uint64(0x27D4EB2F) ^ starts.astype(np.uint64) * np.uint64(0x165667B1)
-            drawn = mixed * np.uint64(0x9E3779B1) >> np.uint64(7) & np.uint64(0xFFFFFFFF)
-            places[drawn < np.uint64(self.limit)] = NO_MERGE
-        return places
-
-    def segment_words(self, words: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row, and how many each has; the same as :meth:`segment` gives for each.
-
-        In each round every word takes the first merge of its own agenda.
-        Long words go through :meth:`segment`.
+        return np.where(self.pairs[row] == pairs, self.places[self.merged[row]], NO_MERGE)
+
+    def _skips(self, keys: np.ndarray, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether each key skips the merge of this place that starts at this character."""
+        drawn = keys ^ places.astype(np.uint64) * np.uint64(PLACE) ^ starts.astype(np.uint64) * np.uint64(START)
+        drawn *= np.uint64(MIX)
+        drawn ^= drawn >> np.uint64(32)
+        drawn *= np.uint64(MIX)
+        return drawn >> np.uint64(32) < np.uint64(self.limit)
+
+    def segment_words(self, words: list[str], which: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(ids, sizes, taken)``: distinct segmentations in a row, how many ids each has, and which one each occurrence takes.
+
+        Occurrence i is of ``words[which[i]]`` and gets what :meth:`segment`
+        gives with ``keys[i]``.  Long words go through :meth:`segment`.
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(lengths) - lengths
         parts = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
-        salts = np.array([self._key("", v) for v in range(int(variants.max(initial=0)) + 1)], np.uint64)
-        keys = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint64, len(words)) ^ salts[variants]
-        done: list[tuple[np.ndarray, np.ndarray]] = []
-        for least, width in zip((0, *WIDTHS), WIDTHS):
-            rows = np.flatnonzero((lengths > least) & (lengths <= width))
+        kind = np.searchsorted(WIDTHS, lengths)
+        kinds = kind[which]
+        taken, tables, total = np.zeros(len(which), np.int64), [np.zeros((0, 1), np.int32)], 0
+        for k, width in enumerate(WIDTHS):
+            rows, own = np.flatnonzero(kind == k), np.flatnonzero(kinds == k)
+            if not len(own):
+                continue
             columns = np.arange(width)
             inside = columns < lengths[rows, None]
-            table = np.where(inside, parts[np.where(inside, starts[rows, None] + columns, 0)], -1)
-            done += self._merge_side_by_side(rows, table, keys[rows])
-        for row in np.flatnonzero(lengths > WIDTHS[-1]).tolist():
-            done.append((np.array([row]), np.array([self.segment(words[row], int(variants[row]))], np.int32)))
-        sizes = np.zeros(len(words), np.int64)
-        for rows, table in done:
-            sizes[rows] = (table >= 0).sum(axis=1)
-        ids = np.empty(int(sizes.sum()), np.int64)
-        firsts = np.cumsum(sizes) - sizes
-        for rows, table in done:
-            ids[ranges(firsts[rows], sizes[rows])] = table[table >= 0]
-        return self._with_bytes(ids, sizes)
+            table = np.full(inside.shape, -1, np.int32)
+            table[inside] = parts[(starts[rows, None] + columns)[inside]]
+            for at, leaf, done in self._merge_side_by_side(table, np.searchsorted(rows, which[own]), keys[own]):
+                taken[own[at]] = total + leaf
+                tables.append(done)
+                total += len(done)
+        for i in np.flatnonzero(kinds == len(WIDTHS)).tolist():
+            taken[i] = total
+            tables.append(np.array([self.segment(words[which[i]], int(keys[i]))], np.int32))
+            total += 1
+        sizes = np.concatenate([(t >= 0).sum(axis=1) for t in tables])
+        ids = np.concatenate([t[t >= 0] for t in tables]).astype(np.int64)
+        return *self._with_bytes(ids, sizes), taken
 
     def _with_bytes(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``ids`` with each character outside the vocabulary replaced by the ids of its bytes."""
@@ -157,30 +167,46 @@ class MergeAgenda:
         ends = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(sizes)])]
         return out, np.diff(ends)
 
-    def _merge_side_by_side(self, rows: np.ndarray, parts: np.ndarray,
-                            keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Merge the ``parts`` of one word per row until none can be merged; gives rows as they are finished."""
-        starts = np.broadcast_to(np.arange(parts.shape[1], dtype=np.int32), parts.shape)
-        places = self._candidates(parts[:, :-1], parts[:, 1:], starts[:, :-1], keys[:, None])
-        while len(rows) and places.shape[1]:
+    def _merge_side_by_side(self, parts: np.ndarray, row: np.ndarray,
+                            keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Merge the ``parts`` of one word per row until none can be merged.
+
+        ``row`` tells the word of each occurrence.  In each round an
+        occurrence takes or skips the first merge of its agenda; those that
+        did the same so far share a row.  Gives finished occurrences, their
+        rows, and the parts of these.
+        """
+        columns = np.arange(parts.shape[1])
+        starts = np.broadcast_to(columns.astype(np.int32), parts.shape)
+        places = self._candidates(parts[:, :-1], parts[:, 1:])
+        here = np.arange(len(row))
+        while len(here):
             best = places.argmin(axis=1)
-            found = places[np.arange(len(rows)), best]
-            going = found < NO_MERGE
-            yield rows[~going], parts[~going]
-            if not going.any():
-                return
-            rows, parts, starts, places = rows[going], parts[going], starts[going], places[going]
-            keys, best, each = keys[going], best[going], np.arange(int(going.sum()))
-            parts[each, best] = self.at_place[found[going]]
+            found = places[np.arange(len(parts)), best]
+            ended = found == NO_MERGE
+            done = ended[row]
+            yield here[done], (np.cumsum(ended) - 1)[row[done]], parts[ended]
+            here, row, keys = here[~done], row[~done], keys[~done]
+            branch = 2 * row + self._skips(keys, found[row], starts[row, best[row]])
+            there = np.zeros(2 * len(parts), bool)
+            there[branch] = True
+            row = (np.cumsum(there) - 1)[branch]
+            origin, skipped = np.divmod(np.flatnonzero(there), 2)
+            parts, starts, places, best, found = (a[origin] for a in (parts, starts, places, best, found))
+            skips, merges = np.flatnonzero(skipped), np.flatnonzero(skipped == 0)
+            places[skips, best[skips]] = NO_MERGE
             # The right part of each merge leaves its row, and the merge its agenda.
-            stays = np.arange(parts.shape[1]) != best[:, None] + 1
-            parts, starts = (a[stays].reshape(len(rows), -1) for a in (parts, starts))
-            places = places[stays[:, 1:]].reshape(len(rows), -1)
-            for side in (best - 1, best):
-                near = np.flatnonzero((side >= 0) & (side < places.shape[1]))
-                at = side[near]
-                places[near, at] = self._candidates(parts[near, at], parts[near, at + 1], starts[near, at], keys[near])
-        yield rows, parts
+            at = best[merges]
+            parts[merges, at] = self.at_place[found[merges]]
+            for table, gone, filling in ((parts, at + 1, -1), (starts, at + 1, 0), (places, at, NO_MERGE)):
+                old = table[merges]
+                moved = np.full_like(old, filling)
+                moved[:, :-1] = np.where(columns[:old.shape[1] - 1] >= gone[:, None], old[:, 1:], old[:, :-1])
+                table[merges] = moved
+            for side in (at - 1, at):
+                near = (side >= 0) & (side < places.shape[1])
+                r, c = merges[near], side[near]
+                places[r, c] = self._candidates(parts[r, c], parts[r, c + 1])
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that ``ids`` stand for, and how many each gives."""
@@ -188,36 +214,37 @@ class MergeAgenda:
         return self.texts[ranges(self.text_starts[ids], sizes)], sizes
 
 
-def segment_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1, variants: int = 4,
+def segment_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1,
                       keep_ids: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, variant, n_tokens, ids_crc32, restored[, ids])`` for each row of ``docs``.
+    """``(id, n_tokens, ids_crc32, restored[, ids])`` for each row of ``docs``.
 
     ``ids`` are the document's token ids, with a word mark before the text
     as the vocabulary expects; at ``dropout`` 0 they equal the library's.
     ``restored`` tells whether the ids decode to exactly the text.  The
-    checksum covers the ids as little-endian unsigned 32-bit integers.  The
-    variant of a document follows from its id and the seed.  A null or empty
-    text has no ids; repeated rows get the same ids.
+    checksum covers the ids as little-endian unsigned 32-bit integers.  Every
+    occurrence of a word skips merges of its own, which follow from the seed,
+    the document and the word's place in it.  A null or empty text has no
+    ids; repeated rows get the same ids.
     """
-    variant = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(variants)).cast("int")
-    rows = docs.select(F.col(id_col).alias("id"), variant.alias("variant"), F.col(text_col).alias("text"))
+    key = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
+    rows = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        agenda = MergeAgenda(model_path, dropout, seed)
+        agenda = MergeAgenda(model_path, dropout)
         for batch in batches:
             for part in text_batches(batch):
                 texts = pc.fill_null(part.column("text"), "")
-                of_text = part.column("variant").to_numpy()
+                of_text = part.column("key").to_numpy().view(np.uint64)
                 cut = chunked(texts, True)
                 # Words lead with their space; so does the first of a text, by its word mark.
                 words = cut.words.to_pylist()
-                codes, offsets = cut.codes, cut.offsets.copy()
-                keys, place = np.unique(codes * variants + np.repeat(of_text, np.diff(offsets)), return_inverse=True)
+                lengths = np.diff(cut.offsets)
+                keys = mixed(np.repeat(of_text, lengths) + ranges(np.zeros(len(lengths), np.int64), lengths).astype(np.uint64))
                 spaced = [w if w[:1] == " " else " " + w for w in words]
-                flat, sizes = agenda.segment_words([spaced[i] for i in (keys // variants).tolist()], keys % variants)
-                ids = flat[ranges((np.cumsum(sizes) - sizes)[place], sizes[place])]
-                ends = np.concatenate([[0], np.cumsum(sizes[place])])[offsets]
+                flat, sizes, taken = agenda.segment_words(spaced, cut.codes, keys)
+                ids = flat[ranges((np.cumsum(sizes) - sizes)[taken], sizes[taken])]
+                ends = np.concatenate([[0], np.cumsum(sizes[taken])])[cut.offsets]
                 out = [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
                 # A space at the start can merge with the word mark before it.
                 odd = pc.or_(pc.starts_with(texts, " "), pc.equal(texts, "")).to_numpy(zero_copy_only=False)
@@ -231,7 +258,7 @@ def segment_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, se
                 decoded, packed = memoryview(raw), memoryview(ids.astype("<u4")).cast("B")
                 edges = 4 * np.concatenate([[0], np.cumsum(counts)])
                 columns = {
-                    "id": part.column("id"), "variant": part.column("variant"), "n_tokens": counts,
+                    "id": part.column("id"), "n_tokens": counts,
                     "ids_crc32": np.array([zlib.crc32(packed[a:b]) for a, b in zip(edges[:-1], edges[1:])], np.int64),
                     "restored": [bytes(decoded[a + 1:b]) == t.as_buffer().to_pybytes() if b > a else not t.as_buffer().size
                                  for a, b, t in zip(stops[:-1], stops[1:], texts)]}
@@ -239,5 +266,5 @@ def segment_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, se
                     columns["ids"] = pa.ListArray.from_arrays((edges // 4).astype(np.int32), ids.astype(np.int32))
                 yield pa.record_batch(columns)
 
-    schema = f"id {kind}, variant int, n_tokens bigint, ids_crc32 bigint, restored boolean" + ", ids array<int>" * keep_ids
+    schema = f"id {kind}, n_tokens bigint, ids_crc32 bigint, restored boolean" + ", ids array<int>" * keep_ids
     return rows.mapInArrow(segment, schema).withColumnRenamed("id", id_col)

@@ -121,13 +121,23 @@ def test_segmentation_varies_and_decodes(docs, nothing):
 
 
 def test_words_merged_side_by_side_equal_those_merged_alone():
-    agenda = MergeAgenda(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2, 7)
+    agenda = MergeAgenda(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2)
     words = ["", " ", "a", " the", " segmentation", " ▁x", "\0", " 漢字かな", "  ", " " + "long" * 12, "é🙂", " the"] * 4
-    variants = np.arange(len(words)) % 4
-    ids, sizes = agenda.segment_words(words, variants)
+    which = np.arange(20 * len(words)) % len(words)
+    keys = np.random.default_rng(7).integers(0, 2 ** 64, len(which), np.uint64)
+    ids, sizes, taken = agenda.segment_words(words, which, keys)
     ends = np.cumsum(sizes)
-    assert [ids[b - n:b].tolist() for n, b in zip(sizes, ends)] == [
-        agenda.segment(w, int(v)) for w, v in zip(words, variants)]
+    assert [ids[ends[t] - sizes[t]:ends[t]].tolist() for t in taken] == [
+        agenda.segment(words[w], int(k)) for w, k in zip(which, keys)]
+
+
+def test_a_word_varies_between_and_within_documents(spark):
+    path = vocabulary("piece_bpe_32k.model")
+    rows = [(i, "segmentation") for i in range(200)] + [(1000, " ".join(["segmentation"] * 200))]
+    ids = {r.doc_id: r.ids for r in segment_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), path).collect()}
+    model = SentencePieceProcessor(model_file=path)
+    pieces = " ".join(model.id_to_piece(i) for i in ids.pop(1000)).split("▁")[1:]
+    assert len(set(map(tuple, ids.values()))) > 4 and len(set(pieces)) > 4
 
 
 def test_strings_seen_earlier_are_removed(docs, nothing):
