@@ -63,7 +63,7 @@ def document_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def varied_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's subword segmentation with a tenth of the merges skipped, and whether it decodes to the text."""
-    return segment_documents(read_table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"), keep_ids=False)
+    return segment_documents(read_table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"))
 
 
 def held_out() -> Column:

@@ -16,6 +16,7 @@ from logtally.llm.jaccard_forest import similar_documents
 from logtally.llm.line_dedup import remove_repeated_lines
 from logtally.llm.merge_dropout import MergeAgenda, segment_documents
 from logtally.llm.packing import choose_cuts, pack_documents
+from logtally.llm.queries import varied_segmentation
 from logtally.llm.suffix_dedup import remove_repeated_strings
 from logtally.llm.token_counts import count_tokens
 from logtally.llm.token_files import decode_numbers, encode_numbers, read_token_files, write_token_files
@@ -140,6 +141,11 @@ def test_a_word_varies_between_and_within_documents(spark):
     assert len(set(map(tuple, ids.values()))) > 4 and len(set(pieces)) > 4
 
 
+def test_the_segmentation_itself_is_returned(spark, sf0001):
+    row = varied_segmentation(spark, sf0001).filter("n_tokens > 0").first()
+    assert len(row.ids) == row.n_tokens and crc(row.ids) == row.ids_crc32
+
+
 def test_strings_seen_earlier_are_removed(docs, nothing):
     seen, expected = set(), {}
     for i, t, *_ in sorted(made_up_rows()):
