@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.cap_filters import similar_vectors
+from logtally.llm.exact_dedup import exact_duplicates, folded
 from logtally.llm.exact_topk import exact_top_k
 from logtally.llm.jaccard_forest import similar_documents
 from logtally.llm.line_dedup import remove_repeated_lines
 from logtally.llm.merge_dropout import segment_documents
+from logtally.llm.middle_cuts import fill_in_middle, original_text
 from logtally.llm.packing import pack_documents
+from logtally.llm.shallot_clusters import cluster_vectors
 from logtally.llm.storage import scratch_path
 from logtally.llm.suffix_dedup import remove_repeated_strings
 from logtally.llm.token_counts import count_tokens
@@ -90,3 +93,29 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document that lie in 100-byte strings seen earlier, and a digest of the rest."""
     cut = remove_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids to each vector, with the sum of squared distances in its cluster and over all."""
+    assigned, centroids = cluster_vectors(read_table(spark, folder, "embeddings"))
+    whole = F.sum("cluster_inertia").over(Window.partitionBy())  # one row for each centroid
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn("inertia", whole)
+    known = sums.join(centroids, "cluster").select("cluster", "cluster_inertia", "inertia",
+                                                   F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(known), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which row stays of each group of documents with equal texts, letter case of A to Z aside."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = exact_duplicates(docs.withColumn("text_sha256", F.sha2(folded(F.col("text")), 256)))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
