@@ -22,14 +22,25 @@ from pyspark.sql import functions as F
 BLOCK_MICROS = 10 * 60 * 1_000_000
 
 
-def _runs(df: DataFrame, partition: list[str], start: str, end: str, gap_micros: int, out: str) -> DataFrame:
-    """Number maximal runs within ``partition`` ordered by ``start``; a run breaks at gaps over the limit."""
-    w = Window.partitionBy(*partition).orderBy(start, end)
-    previous_end = F.max(F.col(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = (previous_end.isNull()
-              | ((F.unix_micros(F.col(start)) - F.unix_micros(previous_end)) > F.lit(gap_micros)))
-    flagged = df.withColumn("_break", breaks.cast("int"))
-    return flagged.withColumn(out, F.sum("_break").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_break")
+def session_pieces(events: DataFrame, key: str, time: str, sums: list[str],
+                   block_micros: int = BLOCK_MICROS) -> DataFrame:
+    """Events summed up by key and time block: ``key``, ``block``, ``first``, ``last``, ``records`` and the ``sums``."""
+    block = F.floor(F.unix_micros(F.col(time)) / F.lit(block_micros))
+    aggs: list[Column] = [F.min(time).alias("first"), F.max(time).alias("last"), F.count(F.lit(1)).alias("records")]
+    return events.groupBy(key, block.alias("block")).agg(*aggs, *[F.sum(c).cast("bigint").alias(c) for c in sums])
+
+
+def stitch_sessions(pieces: DataFrame, key: str, gap_micros: int, sums: list[str]) -> DataFrame:
+    """One row per session from pieces, of which a block may have several: ``key``, ``first``, ``last``, ``records``, ``sums``."""
+    def merged(rows: DataFrame, by: str) -> DataFrame:
+        return rows.groupBy(key, by).agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                         *[F.sum(c).cast("bigint").alias(c) for c in ("records", *sums)])
+
+    along = Window.partitionBy(key).orderBy("block")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(along))
+    runs = merged(pieces, "block").withColumn("opens", F.coalesce((gap > gap_micros).cast("int"), F.lit(1)))
+    sessions = runs.withColumn("session", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    return merged(sessions, "session").drop("session")
 
 
 def sessions(events: DataFrame, key: str, time: str, gap_micros: int, sums: list[str],
@@ -37,15 +48,4 @@ def sessions(events: DataFrame, key: str, time: str, gap_micros: int, sums: list
     """One row per session: key, first and last event time, event count and the ``sums``."""
     if block_micros > gap_micros:
         raise ValueError("blocks may not be longer than the gap")
-    micros = F.unix_micros(F.col(time))
-    blocked = events.select(key, F.col(time).alias("_t"), *sums,
-                            F.floor(micros / F.lit(block_micros)).alias("_block"))
-    aggs: list[Column] = [F.min("_t").alias("_first"), F.max("_t").alias("_last"),
-                          F.count(F.lit(1)).alias("records")]
-    aggs += [F.sum(c).cast("bigint").alias(c) for c in sums]
-    pieces = blocked.groupBy(key, "_block").agg(*aggs)
-    stitched = _runs(pieces, [key], "_first", "_last", gap_micros, "_session")
-    merged = stitched.groupBy(key, "_session").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-        F.sum("records").cast("bigint").alias("records"), *[F.sum(c).cast("bigint").alias(c) for c in sums])
-    return merged.select(key, "_first", "_last", "records", *sums)
+    return stitch_sessions(session_pieces(events, key, time, sums, block_micros), key, gap_micros, sums)

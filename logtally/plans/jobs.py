@@ -27,7 +27,7 @@ from logtally.operators.records import current_versions, drop_repeated_deliverie
 from logtally.session import checkpoint_dir
 from logtally.sources import sinks
 from logtally.sources.text import numbered_lines, read_lines, read_totals
-from logtally.streaming.changelog import append_batch, merge_batches, read_batches
+from logtally.streaming.changelog import append_batch, read_batches, write_latest
 
 
 def lines_from_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -240,9 +240,9 @@ def read_current_records(spark: SparkSession, target: str) -> DataFrame:
     return current_versions(read_batches(spark, target).drop("batch"))
 
 
-def merge_records_job(spark: SparkSession, target: str) -> str:
-    """Store the upserted table with one row per record; returns the path of the merged rows."""
-    return merge_batches(spark, target, ["record_id"], version="arrived")
+def current_records_job(spark: SparkSession, target: str, output: str) -> None:
+    """Write the upserted table at ``target`` to the new path ``output`` with one row per record."""
+    write_latest(spark, target, ["record_id"], output, version="arrived")
 
 
 def copy_text_job(spark: SparkSession, source: str, target: str, recursive: bool = False) -> int:

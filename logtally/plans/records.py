@@ -416,8 +416,8 @@ def usage_sessions(spark: SparkSession, folder: str) -> DataFrame:
             .select("phone", "report_time",
                     F.coalesce("upload", F.lit(0)).alias("upload"), F.coalesce("download", F.lit(0)).alias("download")))
     found = sessions(rows, "phone", "report_time", SESSION_GAP_MICROS, ["upload", "download"])
-    return found.select("phone", F.col("_first").alias("session_start"),
-                        (F.col("_last") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"),
+    return found.select("phone", F.col("first").alias("session_start"),
+                        (F.col("last") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"),
                         "records", "upload", "download")
 
 

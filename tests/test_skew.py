@@ -78,6 +78,6 @@ def test_sessions_cross_blocks_and_split_hot_keys(spark):
     events += [(f"k{j}", t0 + timedelta(minutes=rng.randrange(0, 3000)), 1) for j in range(5) for _ in range(40)]
     df = spark.createDataFrame(events, "phone string, t timestamp, v bigint")
     got = sessions(df, "phone", "t", int(gap.total_seconds()) * 1_000_000, ["v"], block_micros=7 * 60 * 1_000_000)
-    rows = sorted((r.phone, r._first.replace(tzinfo=timezone.utc), r._last.replace(tzinfo=timezone.utc),
+    rows = sorted((r.phone, r.first.replace(tzinfo=timezone.utc), r.last.replace(tzinfo=timezone.utc),
                    r.records, r.v) for r in got.collect())
     assert rows == _python_sessions(events, gap)
