@@ -9,7 +9,7 @@
 rows or writes the whole result as Parquet to PATH; ``explain`` prints the
 query's formatted physical plan without running it.  ``job`` reads raw text
 files from INPUT and writes text files to OUTPUT, with lines that cannot be
-parsed in ``OUTPUT-quarantine``.
+parsed in ``OUTPUT-quarantine``.  The exit code is not 0 when anything fails.
 """
 
 from __future__ import annotations
@@ -25,15 +25,19 @@ QUERY_MODULES = [traffic_log, access_log, totals_files, notes, records, quality]
 
 FILE_JOBS = {
     "word_count": jobs.word_count_job,
-    "word_count_dir": jobs.word_count_dir_job,
     "traffic_totals": jobs.traffic_totals_job,
     "totals_single_file": jobs.totals_single_file_job,
     "rank_by_total": jobs.rank_by_total_job,
     "clean_records": jobs.clean_records_job,
+    "access_log_fields": jobs.access_log_fields_job,
+    "access_log_totals": jobs.access_log_totals_job,
     "access_log_report": jobs.access_log_report_job,
+    "daily_traffic": jobs.daily_traffic_job,
+    "phone_buckets": jobs.phone_buckets_job,
     "traffic_by_prefix": jobs.traffic_by_prefix_job,
     "lowest_totals": jobs.lowest_totals_job,
     "copy_lines": jobs.copy_lines_job,
+    "search_index": jobs.search_index_job,
 }
 
 
@@ -65,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     explain.add_argument("folder", help="folder holding the Parquet tables")
     explain.add_argument("--master", help="Spark master URL, when not set by spark-submit")
     job = sub.add_parser("job", help="run a job from raw text files to text files")
-    job.add_argument("job", choices=sorted(FILE_JOBS))
+    job.add_argument("job", choices=sorted([*FILE_JOBS, "word_count_dir"]))
     job.add_argument("input", help="text file or folder")
     job.add_argument("output", help="folder to write")
     job.add_argument("--master", help="Spark master URL, when not set by spark-submit")
@@ -78,7 +82,11 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
     if args.command == "job":
-        FILE_JOBS[args.job](jobs.lines_from_text(build_session(args.master), args.input), args.output)
+        spark = build_session(args.master)
+        if args.job == "word_count_dir":  # reads the folder itself and never replaces earlier output
+            jobs.word_count_dir_job(spark, args.input, args.output)
+        else:
+            FILE_JOBS[args.job](jobs.lines_from_text(spark, args.input), args.output)
         return 0
     if args.query not in queries:
         print(f"unknown query {args.query!r}; see `python -m logtally list`", file=sys.stderr)

@@ -58,3 +58,21 @@ def hash_sample(records: DataFrame, fraction: float, seed: int) -> DataFrame:
     scale = 1 << 53
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("record_id")), F.lit(scale)) / F.lit(float(scale))
     return records.filter(u < F.lit(fraction))
+
+
+def fill_with_usual(records: DataFrame, key: str, value: str, deal: int = 32) -> DataFrame:
+    """``records`` with missing values replaced by the most frequent one of their key, and whether that was done (``filled``).
+
+    Equally frequent values give the smallest.  Rows without a key, or whose
+    key has no value at all, stay as they are.  The rows of a key are dealt
+    over ``deal`` groups by ``record_id``, so a very frequent key is not left
+    to one task; the usual values, one per key, are copied to each group.
+    """
+    counts = records.filter(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    usual = counts.groupBy(key).agg(F.min_by(value, F.struct(-F.col("_n"), F.col(value))).alias("_usual"))
+    dealt = usual.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(deal - 1))))
+    group = F.pmod(F.xxhash64("record_id"), F.lit(deal)).cast("int")
+    joined = records.withColumn("_deal", group).join(dealt, [key, "_deal"], "left")
+    filled = F.col(value).isNull() & F.col("_usual").isNotNull()
+    return joined.select(*[F.coalesce(value, "_usual").alias(value) if c == value else c for c in records.columns],
+                         filled.alias("filled"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.phones import phone_prefix, prefix_bucket
+from logtally.functions.times import utc_day
 
 TOTALS_COLUMNS = ["phone", "upload", "download", "total"]
 
@@ -38,6 +39,18 @@ def traffic_totals(records: DataFrame) -> DataFrame:
     return sum_traffic(records.select("phone", "upload", "download"), "phone").select(*TOTALS_COLUMNS)
 
 
+def daily_traffic(records: DataFrame) -> DataFrame:
+    """Records and traffic per phone and UTC day of report; rows without a report time are left out."""
+    dated = records.filter(F.col("report_time").isNotNull()).withColumn("day", utc_day("report_time"))
+    return sum_traffic(dated, ["phone", "day"], count_as="records")
+
+
+def phone_buckets(records: DataFrame) -> DataFrame:
+    """Each distinct phone with its prefix and bucket."""
+    phones = records.select("phone").distinct()
+    return phones.select("phone", phone_prefix("phone").alias("prefix"), prefix_bucket("phone").alias("bucket"))
+
+
 def merge_totals(*partials: DataFrame) -> DataFrame:
     """Merge partial per-phone totals: sums of upload and download, total recomputed.
 
@@ -83,3 +96,19 @@ def traffic_share_by_prefix(records: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("phones"), F.sum("total").cast("bigint").alias("total")))
     grand = per_prefix.select(F.sum("total")).scalar()
     return per_prefix.withColumn("share", F.try_divide(F.col("total"), grand).cast("double"))
+
+
+def reconcile_totals(files: DataFrame, log: DataFrame) -> DataFrame:
+    """Traffic per phone in earlier totals and in the log, side by side, with the outcome of the comparison.
+
+    ``result`` is ``equal``, ``different``, ``missing in files`` or ``missing
+    in log``; a side without the phone has nulls.
+    """
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return traffic_totals(rows).select("phone", F.col("upload").alias(f"{name}_upload"),
+                                           F.col("download").alias(f"{name}_download"))
+
+    same = (F.col("file_upload") == F.col("log_upload")) & (F.col("file_download") == F.col("log_download"))
+    result = (F.when(F.col("file_upload").isNull(), "missing in files").when(F.col("log_upload").isNull(), "missing in log")
+              .when(same, "equal").otherwise("different"))
+    return side(files, "file").join(side(log, "log"), "phone", "full").withColumn("result", result)

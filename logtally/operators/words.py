@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.fields import SPACE
-from logtally.operators.ranking import top_n
+from logtally.operators.ranking import top_n, top_n_per_group
 
 
 def word_count(words: DataFrame) -> DataFrame:
@@ -55,3 +55,17 @@ def case_folded_count(words: DataFrame) -> DataFrame:
     per_spelling = word_count(words.filter(F.col("word") != ""))
     return (per_spelling.groupBy(F.lower("word").alias("word"))
             .agg(F.sum("count").cast("bigint").alias("count"), F.count(F.lit(1)).alias("variants")))
+
+
+def file_keywords(words: DataFrame, files: Column, n: int) -> DataFrame:
+    """``(path, rank, word, score)``: the ``n`` words that best set each file apart, of ``words`` with their ``path``.
+
+    The score is a word's occurrences in the file times the logarithm of
+    ``files``, the number of files, over the number that hold the word.
+    """
+    counts = words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
+    scored = counts.join(spread, "word").select(
+        "path", "word", F.round(F.col("count") * F.ln(files / F.col("holding")), 6).alias("score"))
+    best = top_n_per_group(scored, ["path"], [F.desc("score"), F.asc("word")], n)
+    return best.select("path", F.col("rank").cast("int").alias("rank"), "word", "score")

@@ -24,6 +24,7 @@ from logtally.operators import parsing, ranking, traffic, words
 from logtally.operators.parsing import tokens
 from logtally.functions.render import access_report
 from logtally.operators.records import current_versions, drop_repeated_deliveries
+from logtally.operators.search_index import write_index
 from logtally.session import checkpoint_dir
 from logtally.sources import sinks
 from logtally.sources.text import numbered_lines, read_lines, read_totals
@@ -125,6 +126,37 @@ def access_log_report_job(lines: DataFrame, output: str, quarantine: str | None
     sinks.write_tsv(report, output, ["phone", "report"], order_by=["phone"])
 
 
+def access_log_fields_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
+    """Phone, upload and download of each valid access-log line, as text."""
+    parsed = parsing.parse_access_lines(lines, columns=["path", "line_no", "phone", "upload", "download"])
+    _write_quarantine(parsed.quarantine, quarantine, output)
+    sinks.write_tsv(parsed.records, output, ["phone", "upload", "download"])
+
+
+def access_log_totals_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
+    """Per-phone totals of the access log written as ``phone upload download total`` lines, ordered by phone."""
+    parsed = parsing.parse_access_lines(lines, columns=["phone", "upload", "download"])
+    _write_quarantine(parsed.quarantine, quarantine, output)
+    sinks.write_tsv(traffic.traffic_totals(parsed.records), output, traffic.TOTALS_COLUMNS, order_by=["phone"])
+
+
+def daily_traffic_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
+    """``phone day records upload download total`` lines of the fixed-layout log, ordered by phone and UTC day.
+
+    Valid lines whose report time cannot be read belong to no day.
+    """
+    parsed = parsing.parse_flow_lines(lines, columns=["report_time", "phone", "upload", "download"])
+    _write_quarantine(parsed.quarantine, quarantine, output)
+    sinks.write_tsv(traffic.daily_traffic(parsed.records), output, order_by=["phone", "day"])
+
+
+def phone_buckets_job(lines: DataFrame, output: str, quarantine: str | None = None) -> None:
+    """``phone prefix bucket`` lines of the distinct phones of the fixed-layout log, ordered by phone."""
+    parsed = parsing.parse_flow_lines(lines, require_prefix=True, columns=["phone"])
+    _write_quarantine(parsed.quarantine, quarantine, output)
+    sinks.write_tsv(traffic.phone_buckets(parsed.records), output, order_by=["phone"])
+
+
 @dataclass(frozen=True)
 class BucketCounters:
     input_records: int
@@ -181,6 +213,18 @@ def lowest_totals_job_from_rows(rows: DataFrame, output: str, n: int = 3) -> Non
     sinks.write_tsv(picked, output, traffic.TOTALS_COLUMNS, order_by=["total"])
 
 
+def reconcile_totals_job(earlier_lines: DataFrame, flow: DataFrame, output: str, quarantine: str | None = None) -> None:
+    """Earlier totals files checked against the log, phone by phone, as a Parquet table.
+
+    One quarantine holds the invalid lines of both inputs; their ``path``
+    tells where they are from.
+    """
+    earlier = parsing.parse_totals_lines(earlier_lines)
+    fresh = parsing.parse_flow_lines(flow, columns=["phone", "upload", "download"])
+    _write_quarantine(earlier.quarantine.unionByName(fresh.quarantine), quarantine, output)
+    _write_table(traffic.reconcile_totals(earlier.records, fresh.records), output)
+
+
 def merge_totals_job(earlier_lines: DataFrame, flow: DataFrame, output: str,
                      quarantine: str | None = None) -> None:
     """Earlier totals files merged with fresh log totals; incoming totals are recomputed."""
@@ -193,6 +237,13 @@ def merge_totals_job(earlier_lines: DataFrame, flow: DataFrame, output: str,
     sinks.write_tsv(merged, output, traffic.TOTALS_COLUMNS, order_by=["phone"])
 
 
+# --- notes index ---------------------------------------------------------------------------------
+
+def search_index_job(lines: DataFrame, output: str) -> None:
+    """A search index of the lines at the new path ``output``; look words up with ``search_index.find_word``."""
+    write_index(lines, output)
+
+
 # --- typed tables ------------------------------------------------------------------------------
 
 def parse_flow_lines_job(lines: DataFrame, output: str, quarantine: str) -> None:

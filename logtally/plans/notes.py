@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import words
 from logtally.operators.parsing import tokens
+from logtally.operators.search_index import read_index, write_index
 from logtally.plans.sql_fragments import NOTE_WORDS, SPLIT_SPACES
 from logtally.session import checkpoint_dir
 from logtally.sources.sinks import copy_lines as copy_to
@@ -254,3 +255,37 @@ FROM text_lines
 WHERE starts_with(path, '/wordcount/') AND NOT regexp_matches(path, '/[_.][^/]*$')
 GROUP BY path
 """
+
+
+# --- search and keywords ------------------------------------------------------------------------
+
+def note_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a search index of the notes below the session's checkpoint folder; return it: for each word, its files and lines."""
+    index = f"{checkpoint_dir(spark).rstrip('/')}/note-index-{uuid.uuid4().hex}"
+    write_index(_notes(spark, folder), index)
+    return read_index(spark, index)
+
+
+NOTE_SEARCH_INDEX_SQL = f"""
+WITH {NOTE_WORDS.strip()}
+SELECT word, path, list(DISTINCT line_no ORDER BY line_no) AS lines FROM note_words GROUP BY word, path
+"""
+
+
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best set each note file apart from the others."""
+    lines = _notes(spark, folder).select("path", "line")
+    files = lines.select(F.count_distinct("path")).scalar()
+    return words.file_keywords(tokens(lines, keep=["path"]), files, 10)
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH {NOTE_WORDS.strip()},
+counts AS (SELECT path, word, count(*) AS n FROM note_words GROUP BY path, word),
+scored AS (
+  SELECT path, word, round(n * ln((SELECT count(DISTINCT path) FROM text_lines) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, score
+FROM scored QUALIFY row_number() OVER (PARTITION BY path ORDER BY score DESC, word) <= 10
+"""

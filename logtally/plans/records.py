@@ -18,7 +18,15 @@ from logtally.operators import ranking
 from logtally.operators.graph import connected_components
 from logtally.operators.segments import usage_segments as kmeans_segments
 from logtally.operators.sessions import sessions
-from logtally.operators.records import current_versions, drop_repeated_deliveries, first_deliveries, hash_sample
+from logtally.operators.periods import value_periods
+from logtally.operators.records import (
+    current_versions,
+    drop_repeated_deliveries,
+    fill_with_usual,
+    first_deliveries,
+    hash_sample,
+)
+from logtally.operators.similar_sets import most_similar
 from logtally.plans.sql_fragments import CURRENT_RECORDS
 from logtally.sources.tables import read_table
 
@@ -436,3 +444,69 @@ SELECT phone, min(report_time) AS session_start, max(report_time) + INTERVAL 30
        CAST(sum(coalesce(download, 0)) AS BIGINT) AS download
 FROM numbered GROUP BY phone, sid
 """
+
+
+# --- audiences, devices and repairs ------------------------------------------------------------
+
+def related_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each host, the five other hosts whose audience is most like its own."""
+    visits = _current(spark, folder, ["host", "phone"]).filter(F.col("host").isNotNull() & F.col("phone").isNotNull())
+    found = most_similar(visits, "host", "phone", 5)
+    return found.select("host", "rank", F.col("other").alias("related_host"), F.col("shared").alias("shared_phones"), "similarity")
+
+
+RELATED_HOSTS_SQL = _C + """,
+visits AS (SELECT DISTINCT host, phone FROM current_records WHERE host IS NOT NULL AND phone IS NOT NULL),
+sizes AS (SELECT host, count(*) AS n FROM visits GROUP BY host),
+shared AS (
+  SELECT a.host, b.host AS related_host, count(*) AS shared_phones
+  FROM visits a JOIN visits b ON a.phone = b.phone AND a.host <> b.host GROUP BY 1, 2
+),
+scored AS (
+  SELECT s.*, shared_phones / (a.n + b.n - shared_phones) AS similarity
+  FROM shared s JOIN sizes a USING (host) JOIN sizes b ON b.host = s.related_host
+)
+SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY similarity DESC, related_host) AS INTEGER) AS rank,
+       related_host, shared_phones, similarity
+FROM scored QUALIFY row_number() OVER (PARTITION BY host ORDER BY similarity DESC, related_host) <= 5
+"""
+
+
+def device_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices that each phone was used in, as dated periods, to trace SIM cards that change devices."""
+    rows = (_current(spark, folder, ["phone", "report_time", "device_mac"])
+            .filter(F.col("phone").isNotNull() & F.col("report_time").isNotNull() & F.col("device_mac").isNotNull()))
+    # Of records with one time, the one with the greatest id counts.
+    single = rows.groupBy("phone", "report_time").agg(F.max_by("device_mac", "record_id").alias("device_mac"))
+    return value_periods(single, "phone", "report_time", "device_mac")
+
+
+DEVICE_HISTORY_SQL = _C + """,
+single AS (
+  SELECT phone, report_time, device_mac FROM current_records
+  WHERE phone IS NOT NULL AND report_time IS NOT NULL AND device_mac IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY phone, report_time ORDER BY record_id DESC) = 1
+),
+starts AS (
+  SELECT * FROM single
+  QUALIFY lag(device_mac) OVER (PARTITION BY phone ORDER BY report_time) IS DISTINCT FROM device_mac
+)
+SELECT phone, report_time AS valid_from, lead(report_time) OVER (PARTITION BY phone ORDER BY report_time) AS valid_to,
+       device_mac
+FROM starts
+"""
+
+
+def fill_missing_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Current records with a missing site category replaced by the one their host usually has."""
+    return fill_with_usual(_current(spark, folder, ["host", "category"]), "host", "category")
+
+
+FILL_MISSING_CATEGORIES_SQL = _C + """,
+usual AS (
+  SELECT host, category AS usual FROM current_records WHERE host IS NOT NULL AND category IS NOT NULL
+  GROUP BY host, category QUALIFY row_number() OVER (PARTITION BY host ORDER BY count(*) DESC, category) = 1
+)
+SELECT record_id, host, coalesce(category, usual) AS category, category IS NULL AND usual IS NOT NULL AS filled
+FROM current_records LEFT JOIN usual USING (host)
+"""

@@ -76,3 +76,23 @@ SELECT phone, CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGIN
        CAST(sum(upload) + sum(download) AS BIGINT) AS total
 FROM both_inputs GROUP BY phone
 """
+
+
+def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier totals files checked against the totals of the fixed-layout log, phone by phone."""
+    fresh = parsing.parse_flow_lines(read_lines_table(spark, folder, "flow_lines"),
+                                     columns=["phone", "upload", "download"]).records
+    return traffic.reconcile_totals(_rows(spark, folder), fresh)
+
+
+RECONCILE_TOTALS_SQL = f"""
+WITH {TALLY_VALID.strip()}, {FLOW_VALID.strip()},
+files AS (SELECT phone, CAST(sum(upload) AS BIGINT) AS file_upload, CAST(sum(download) AS BIGINT) AS file_download
+          FROM tally_valid GROUP BY phone),
+log AS (SELECT phone, CAST(sum(upload) AS BIGINT) AS log_upload, CAST(sum(download) AS BIGINT) AS log_download
+        FROM flow_valid GROUP BY phone)
+SELECT phone, file_upload, file_download, log_upload, log_download,
+       CASE WHEN file_upload IS NULL THEN 'missing in files' WHEN log_upload IS NULL THEN 'missing in log'
+            WHEN file_upload = log_upload AND file_download = log_download THEN 'equal' ELSE 'different' END AS result
+FROM files FULL JOIN log USING (phone)
+"""

@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.phones import phone_prefix, prefix_bucket
 from logtally.functions.render import tsv_line
-from logtally.functions.times import utc_day
 from logtally.operators import parsing, ranking, traffic
 from logtally.plans.sql_fragments import BUCKET_OF_PHONE, FLOW_TOTALS, FLOW_VALID, FLOW_FIELDS, ascii_long
 from logtally.sources.tables import distinct_lines, read_lines_table
@@ -153,8 +151,7 @@ def phone_prefix_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct phone of the valid lines with its prefix and bucket."""
     parsed = parsing.parse_flow_lines(_flow(spark, folder), require_prefix=True, dedupe=False,
                                       columns=["phone"])
-    phones = parsed.records.select("phone").distinct()
-    return phones.select("phone", phone_prefix("phone").alias("prefix"), prefix_bucket("phone").alias("bucket"))
+    return traffic.phone_buckets(parsed.records)
 
 
 PHONE_PREFIX_BUCKET_SQL = f"""
@@ -283,8 +280,7 @@ def daily_traffic_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per-phone, per-UTC-day lines and traffic, dated by each line's report time."""
     parsed = parsing.parse_flow_lines(_flow(spark, folder),
                                       columns=["report_time", "phone", "upload", "download"])
-    dated = parsed.records.filter(F.col("report_time").isNotNull()).withColumn("day", utc_day("report_time"))
-    return traffic.sum_traffic(dated, ["phone", "day"], count_as="records")
+    return traffic.daily_traffic(parsed.records)
 
 
 DAILY_TRAFFIC_FROM_LOG_SQL = f"""

@@ -1,15 +1,14 @@
 """Text sinks: tab-separated output, bucket folders, single files and copies.
 
-Every writer refuses an output path that is, or contains, one of the files
+Every writer refuses an output path that is, or contains, one of the paths
 the DataFrame reads: overwriting such a path would delete the input before
-it is read.  An output folder *inside* an input folder is allowed, since a
-folder scan skips ``_``/``.`` names and does not descend into subfolders.
+it is read.  An output folder *inside* an input folder is allowed where a
+plain folder scan reads it, since that does not descend into subfolders.
 """
 
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,33 +30,40 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return _plain(system.makeQualified(target).toString())
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(target) and system.getFileStatus(target).isFile()
+
+
 def _plain(uri: str) -> str:
     return re.sub("^file:/+", "file:/", uri).rstrip("/")
 
 
-def _input_files(df: DataFrame) -> list[str]:
-    """The files a DataFrame reads, fetched in one transfer.
-
-    ``inputFiles()`` hands names over one at a time, which takes minutes for
-    a table of a million files; joining them on the JVM side first makes it
-    a single transfer.
-    """
-    try:
-        jvm = df.sparkSession.sparkContext._jvm
-        joined = jvm.java.lang.String.join("\n", df._jdf.inputFiles())
-    except Exception:
-        return list(df.inputFiles())
-    return joined.split("\n") if joined else []
+def _inputs(df: DataFrame) -> list[tuple[str, bool]]:
+    """The paths that ``df`` was told to read, and whether each is read with its subfolders; never the files below them."""
+    found = []
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.getClass().getSimpleName() != "LogicalRelation" or leaf.relation().getClass().getSimpleName() != "HadoopFsRelation":
+            continue
+        relation = leaf.relation()
+        recursive = relation.options().contains("recursiveFileLookup") and relation.options().apply("recursiveFileLookup") == "true"
+        deep = recursive or relation.partitionSchema().length() > 0
+        paths = relation.location().rootPaths().iterator()
+        while paths.hasNext():
+            found.append((_plain(paths.next().toString()), deep))
+    return found
 
 
 def check_output_path(df: DataFrame, path: str) -> None:
     """Raise :class:`OutputOverlapsInput` if writing ``path`` would clobber an input."""
     out = _qualified(df.sparkSession, path)
-    # Input names come URL-encoded; files of one folder need one comparison.
-    names = {_plain(unquote(uri)) for uri in _input_files(df)}
-    for source in names | {name.rpartition("/")[0] for name in names}:
-        if source == out or source.startswith(out + "/"):
-            raise OutputOverlapsInput(f"output {path!r} holds the input {source!r}")
+    for source, deep in _inputs(df):
+        inside = out.startswith(source + "/") and (deep or _is_file(df.sparkSession, out))
+        if source == out or source.startswith(out + "/") or inside:
+            raise OutputOverlapsInput(f"output {path!r} overlaps the input {source!r}")
 
 
 def write_tsv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = OVERWRITE,

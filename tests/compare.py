@@ -8,6 +8,8 @@ import pandas as pd
 
 
 def _cell(v):
+    if hasattr(v, "tolist"):
+        v = v.tolist()  # an array of one row
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return "<null>"
     if isinstance(v, float):
@@ -40,6 +42,7 @@ def assert_same_rows(spark_df, sql: str, con) -> None:
     assert list(got.columns) == list(expected.columns)
     a, b = _normalise(got, dates), _normalise(expected, dates)
     if a != b:
-        only_a = [r for r in a if r not in set(b)][:5]
-        only_b = [r for r in b if r not in set(a)][:5]
+        in_a, in_b = set(a), set(b)
+        only_a = [r for r in a if r not in in_b][:5]
+        only_b = [r for r in b if r not in in_a][:5]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only in Spark: {only_a}; only in SQL: {only_b}")

@@ -242,3 +242,65 @@ def test_raw_log_files_end_to_end(spark, tmp_path):
                                     "13800000002\t10\t30\t40", "13900000003\t7\t33\t40", "15000000004\t1\t2\t3"]
     bad = spark.read.parquet(quarantine).collect()
     assert [(r.path.rsplit("/", 1)[1], r.line_no, r.reason) for r in bad] == [("data-2.log", 4, "too_few_fields")]
+
+
+def test_guard_knows_what_a_folder_scan_reads(spark, tmp_path):
+    table = str(tmp_path / "t")
+    spark.range(4).selectExpr("id % 2 AS part", "CAST(id AS STRING) AS line").write.partitionBy("part").text(table)
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain" / "a.log").write_text("x\n")
+    plain = spark.read.text(str(tmp_path / "plain"))
+    check_output_path(plain, str(tmp_path / "plain" / "result"))
+    check_output_path(plain, str(tmp_path / "plainer"))
+    for df, path in ((spark.read.text(table), f"{table}/part=1"), (plain, f"{tmp_path}/plain/a.log"), (plain, str(tmp_path)),
+                     (plain.groupBy("value").count(), f"file:{tmp_path}/plain/"),
+                     (spark.read.option("recursiveFileLookup", "true").text(str(tmp_path / "plain")), f"{tmp_path}/plain/sub")):
+        with pytest.raises(OutputOverlapsInput):
+            check_output_path(df, path)
+
+
+def test_access_jobs_write_text_and_quarantine(spark, tmp_path):
+    from tests.test_fixtures import RAGGED
+
+    lines = line_table(spark, [*RAGGED, "x\ty"])
+    written = {}
+    for job in (jobs.access_log_fields_job, jobs.access_log_totals_job, jobs.access_log_report_job):
+        out = str(tmp_path / job.__name__)
+        job(lines, out)
+        written[job] = read_text_files(out)
+        assert [r.reason for r in spark.read.parquet(f"{out}-quarantine").collect()] == ["too_few_fields"]
+    fields = [line.split("\t") for line in written[jobs.access_log_fields_job]]
+    assert len(fields) == len(RAGGED)
+    sums = {p: [sum(int(f[i]) for f in fields if f[0] == p) for i in (1, 2)] for p in {f[0] for f in fields}}
+    assert written[jobs.access_log_totals_job] == [f"{p}\t{u}\t{d}\t{u + d}" for p, (u, d) in sorted(sums.items())]
+    assert written[jobs.access_log_report_job] == [
+        f"{p}\t 上传流量:{u}  下载流量:{d}  总数据流量:  {u + d}" for p, (u, d) in sorted(sums.items())]
+
+
+def test_daily_and_bucket_jobs_write_text_and_quarantine(spark, tmp_path):
+    day = 86_400_000
+    lines = line_table(spark, [f"{day}\t137001\ta\tb\tc\td\t5\t15", f"{2 * day - 1}\t137001\ta\tb\tc\td\t1\t1",
+                               f"{2 * day}\t13\ta\tb\tc\td\t1\t1", "never\t137001\ta\tb\tc\td\t9\t9", "broken"])
+    jobs.daily_traffic_job(lines, str(tmp_path / "daily"))
+    assert read_text_files(str(tmp_path / "daily")) == ["13\t1970-01-03\t1\t1\t1\t2", "137001\t1970-01-02\t2\t6\t16\t22"]
+    assert spark.read.parquet(str(tmp_path / "daily-quarantine")).count() == 1
+    jobs.phone_buckets_job(lines, str(tmp_path / "buckets"))
+    assert read_text_files(str(tmp_path / "buckets")) == ["137001\t137\t0"]
+    assert {r.reason for r in spark.read.parquet(str(tmp_path / "buckets-quarantine")).collect()} == {"short_phone", "too_few_fields"}
+
+
+def test_single_file_job_orders_phones(spark, tmp_path):
+    jobs.totals_single_file_job(line_table(spark, FIXED), str(tmp_path / "one"))
+    assert len(glob.glob(str(tmp_path / "one" / "part-*"))) == 1
+    assert read_text_files(str(tmp_path / "one"))[0] == "01000000005\t-5\t14\t9"
+
+
+def test_reconcile_job_compares_both_sides(spark, tmp_path):
+    earlier = line_table(spark, ["a\t1\t2\t0", "a\t1\t0\t1", "b\t5\t5\t10", "c\t1\t1\t2", "x\t1"], path="/t/res")
+    flow = line_table(spark, ["1\ta\t\t\t\t\t2\t2", "1\tb\t\t\t\t\t5\t6", "1\td\t\t\t\t\t7\t7", "broken"])
+    out = str(tmp_path / "compared")
+    jobs.reconcile_totals_job(earlier, flow, out)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).fillna(-1).collect()) == [
+        ("a", 2, 2, 2, 2, "equal"), ("b", 5, 5, 5, 6, "different"), ("c", 1, 1, -1, -1, "missing in log"),
+        ("d", -1, -1, 7, 7, "missing in files")]
+    assert {r.path for r in spark.read.parquet(f"{out}-quarantine").collect()} == {"/t/res", "/t/a.log"}
