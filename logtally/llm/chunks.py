@@ -1,11 +1,11 @@
 """Dictionary-coded text chunks: the shared first step of the tokenizing operators.
 
 Tokenizing every occurrence of every word again is what makes tokenizing a
-corpus slow.  A text is therefore cut at single spaces (in Arrow), each
-batch's distinct chunks are encoded once, and the documents' token ids are
-put together from the chunks' ids with numpy.  The cuts lie only where the
-tokenizers cut as well, so the ids equal those of the whole text; a text
-with white space beside a space is encoded whole instead.
+corpus slow.  A text is therefore cut at white space, each batch's distinct
+chunks are encoded once, and the documents' token ids are put together from
+the chunks' ids with numpy.  The cuts lie only where the tokenizers cut as
+well, so the ids equal those of the whole text; a text that holds a special
+string, which changes how the space around it is read, is encoded whole.
 """
 
 from __future__ import annotations
@@ -19,7 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 8_000_000
-CACHED_CHUNKS = 300_000
+# Chunks kept between batches, and the longest of them in characters: a few tens of megabytes at most.
+CACHED_CHUNKS, LONGEST_CACHED = 300_000, 48
+# UTF-8 of the white space beyond ASCII, by its first bytes and the last ones that may follow.
+WIDE_SPACES = [("\xc2", "\x85\xa0"), ("\xe1\x9a", "\x80"), ("\xe2\x80", "\x80\x81\x82\x83\x84\x85\x86\x87\x88\x89\x8a\xa8\xa9\xaf"),
+               ("\xe2\x81", "\x9f"), ("\xe3\x80", "\x80")]
 
 
 def text_batches(batch: pa.RecordBatch, column: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -43,68 +47,84 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Chunked:
-    """Texts as codes into ``words``; text i has the codes ``offsets[i]:offsets[i + 1]``.
-
-    ``whole`` marks texts whose chunks may not be encoded one by one.
-    """
+    """Texts as codes into ``words``; text i has the codes ``offsets[i]:offsets[i + 1]``."""
 
     codes: np.ndarray
     offsets: np.ndarray
     words: pa.Array
-    whole: np.ndarray
-
-
-def _coded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    coded = values.dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary
-
-
-def _is_space(words: pa.Array, start: int, stop: int | None) -> np.ndarray:
-    """Whether the character of each word at this place is white space."""
-    return pc.utf8_is_space(pc.utf8_slice_codeunits(words, start, stop)).to_numpy(zero_copy_only=False)
 
 
-def chunked(texts: pa.Array, keep_space: bool) -> Chunked:
-    """Cut ``texts`` at single spaces; ``keep_space`` leaves the space at the head of the chunk after it.
-
-    A null text counts as empty.
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each starts and the last ends; a null is empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def cut_before(data: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> Chunked:
+    """Chunks of the texts in ``data``, each of which starts where a text does or where ``places`` is true."""
+    places[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    starts = np.flatnonzero(places)
+    edges = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+    coded = pa.Array.from_buffers(pa.string(), len(starts), [None, edges, pa.py_buffer(data)]).dictionary_encode()
+    return Chunked(coded.indices.to_numpy(), np.searchsorted(starts, offsets), coded.dictionary)
+
+
+def _white(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to white space, and which are the first of their character."""
+    white = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    first = (data & 0xC0) != 0x80
+    for lead, last in WIDE_SPACES:
+        lead = lead.encode("latin-1")
+        at = np.flatnonzero(data[:max(0, len(data) - len(lead))] == lead[0])
+        for k, byte in enumerate(lead[1:], 1):
+            at = at[data[at + k] == byte]
+        at = at[np.isin(data[at + len(lead)], list(last.encode("latin-1")))]
+        for k in range(len(lead) + 1):
+            white[at + k] = True
+    return white, first
+
+
+def chunked(texts: pa.Array, keep_space: bool, whole: np.ndarray) -> Chunked:
+    """Cut ``texts`` at white space, but for those that are ``whole``.
+
+    Without ``keep_space`` a chunk is a word and the white space after it.
+    Otherwise the tokenizer joins a word with one space before it and takes
+    all other white space before that as a token run of its own; so does
+    this, with the last white character before a word apart if it is none.
     """
-    lists = pc.split_pattern(pc.fill_null(texts, ""), " ")
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    offsets = offsets - offsets[0]
-    codes, words = _coded(lists.flatten())
-    whole = np.zeros(len(texts), bool)
+    data, offsets = text_bytes(texts)
+    white, first = _white(data)
+    before = np.concatenate([[False], white[:-1]])
+    before[offsets[:-1][offsets[:-1] < len(data)]] = False
     if not keep_space:
-        return Chunked(codes, offsets, words, whole)
-    first = np.zeros(len(codes), bool)
-    first[offsets[:-1]] = True
-    last = np.zeros(len(codes), bool)
-    last[offsets[1:] - 1] = True
-    empty = pc.equal(words, "").to_numpy(zero_copy_only=False)
-    opens, closes = _is_space(words, 0, 1), _is_space(words, -1, None)
-    if (opens | closes | empty).any():
-        bad = (opens[codes] & ~first) | (closes[codes] & ~last) | (empty[codes] & ~first & ~last)
-        whole[np.searchsorted(offsets, np.flatnonzero(bad), side="right") - 1] = True
-    heads, head_words = _coded(lists.flatten().take(pa.array(offsets[:-1])))
-    codes = codes.copy()
-    codes[first] = heads + len(words)
-    spaced = pc.binary_join_element_wise(" ", words, "")
-    return Chunked(codes, offsets, pa.concat_arrays([spaced, head_words]), whole)
+        places = before & ~white
+    else:
+        places = white & ~before
+        words = np.flatnonzero(before & ~white)  # where a word follows white space in its text
+        last = words - 1
+        while (inside := ~first[last]).any():
+            last = last - inside
+        places[last] = True
+        places[words[data[last] != 0x20]] = True
+    places[np.repeat(whole, np.diff(offsets))] = False
+    return cut_before(data, offsets, places)
 
 
 class ChunkIds:
     """Token ids of chunks, each distinct chunk encoded once and kept for the next batch.
 
     ``encode`` takes a list of texts and returns their ids in a row and the
-    number of ids of each.  At most ``CACHED_CHUNKS`` chunks are kept; the
-    others are encoded again when met.
+    number of ids of each.  At most ``CACHED_CHUNKS`` chunks of at most
+    ``LONGEST_CACHED`` characters are kept; others are encoded again when met.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(0, np.int64)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def table(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(ids, starts, lengths)``: chunk i has ``ids[starts[i]:starts[i] + lengths[i]]``."""
@@ -114,16 +134,19 @@ class ChunkIds:
         missing = np.flatnonzero(rows < 0)
         new = [words[i] for i in missing]
         ids, lengths = self.encode(new)
-        rows[missing] = len(self.ends) + np.arange(len(missing))
+        ends = np.cumsum(lengths)
+        starts = np.concatenate([self.starts, len(self.ids) + ends - lengths])
+        sizes = np.concatenate([self.sizes, lengths])
+        rows[missing] = len(self.starts) + np.arange(len(missing))
         all_ids = np.concatenate([self.ids, ids])
-        all_ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(lengths)])
-        sizes = np.diff(all_ends, prepend=0)
-        kept = min(len(new), max(0, CACHED_CHUNKS - len(self.ends)))
-        if kept:
-            self.known.update(zip(new[:kept], range(len(self.ends), len(self.ends) + kept)))
-            self.ends = all_ends[:len(self.ends) + kept]
-            self.ids = all_ids[:self.ends[-1]]
-        return all_ids, (all_ends - sizes)[rows], sizes[rows]
+        kept = np.flatnonzero(np.fromiter(map(len, new), np.int64, len(new)) <= LONGEST_CACHED)[:CACHED_CHUNKS - len(self.starts)]
+        if len(kept):
+            self.known.update(zip([new[i] for i in kept], range(len(self.starts), len(self.starts) + len(kept))))
+            held = ids[ranges((ends - lengths)[kept], lengths[kept])]
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths[kept]) - lengths[kept]])
+            self.sizes = np.concatenate([self.sizes, lengths[kept]])
+            self.ids = np.concatenate([self.ids, held])
+        return all_ids, starts[rows], sizes[rows]
 
 
 def byte_characters() -> dict[str, int]:
@@ -152,6 +175,7 @@ class VocabularyEncoder:
     END = "\0"
 
     def __init__(self, path: str):
+        import regex
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -171,9 +195,21 @@ class VocabularyEncoder:
                 ranks[bytes(to_byte[c] for c in body) + self.END.encode() * ended] = number
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(b) for b in ranks]
+        self.split = regex.compile(self.SPACED if self.keep_space else self.PRETOKEN)
         self.joined = tiktoken.Encoding("joined", pat_str=self.SPACED if self.keep_space else r"[^\x00]*\x00",
                                         mergeable_ranks=ranks, special_tokens={})
 
+    def has_special(self, texts: pa.Array) -> np.ndarray:
+        """Which texts hold one of the vocabulary's special strings."""
+        found = np.zeros(len(texts), bool)
+        for special in self.special:
+            found |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        return found
+
+    def pretokens(self, word: str) -> list[str]:
+        """The parts of a chunk that the tokenizer merges on their own."""
+        return self.split.findall(word if self.keep_space else word.lower())
+
     def _plain(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Which words can be joined, and the text that stands for each of these."""
         if self.keep_space:
@@ -200,6 +236,8 @@ class VocabularyEncoder:
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not words:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        if not self.keep_space:
+            words = [w.strip(" \t\n\v\f\r") for w in words]
         plain, taken = self._plain(pa.array(words, pa.string()))
         ids = self.joined.encode_to_numpy("".join(taken.to_pylist()), disallowed_special=())
         stops = np.cumsum(pc.binary_length(taken).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -225,17 +263,8 @@ class TextEncoder:
 
     def cut(self, texts: pa.Array) -> Chunked:
         """The chunks of the texts; one that may not be cut is a single chunk."""
-        cut = chunked(texts, self.encode.keep_space)
-        if not cut.whole.any():
-            return cut
-        rows = np.flatnonzero(cut.whole)
-        counts = np.diff(cut.offsets)
-        keep = np.repeat(~cut.whole, counts)
-        keep[cut.offsets[rows]] = True
-        cut.codes[cut.offsets[rows]] = len(cut.words) + np.arange(len(rows))
-        counts[rows] = 1
-        words = pa.concat_arrays([cut.words, texts.take(pa.array(rows))])
-        return Chunked(cut.codes[keep], np.concatenate([[0], np.cumsum(counts)]), words, cut.whole)
+        texts = pc.fill_null(texts, "")
+        return chunked(texts, self.encode.keep_space, self.encode.has_special(texts))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Chunked, np.ndarray]:
         """``(ids, ends, chunks, chunk_ends)``: text i has ``ids[ends[i - 1]:ends[i]]``.

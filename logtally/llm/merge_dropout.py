@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.anchors import mixed
-from logtally.llm.chunks import chunked, ranges, text_batches
+from logtally.llm.chunks import Chunked, cut_before, ranges, text_batches, text_bytes
 
 SPACE = "▁"
 # Words are merged side by side in tables of these widths; longer ones go one by one.
@@ -68,9 +68,42 @@ class MergeAgenda:
         self.characters[ord(" ")], self.characters[ord(SPACE)] = self.characters[ord(SPACE)], size + ord(SPACE)
         merges = sorted((self.ids[piece[:cut]] << 32 | self.ids[piece[cut:]], i) for piece, i in self.ids.items()
                         for cut in range(1, len(piece)) if piece[:cut] in self.ids and piece[cut:] in self.ids)
+        # Characters that stand side by side in some piece; between all others a text can be cut.
+        self.beside = np.unique([ord(a) << 21 | ord(b) for piece in self.ids for a, b in zip(piece, piece[1:])]).astype(np.int64)
         self.pairs = np.array([pair for pair, _ in merges] + [1 << 62], np.int64)
         self.merged = np.array([i for _, i in merges] + [0], np.int32)
 
+    def cut(self, texts: pa.Array) -> Chunked:
+        """Words with the spaces before them, a word mark before each text counted in; no merge crosses a cut.
+
+        Long words, as in scripts without spaces, are cut further wherever
+        no piece holds the two characters side by side.
+        """
+        data, offsets = text_bytes(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
+        space = data == 0x20
+        words = cut_before(data, offsets, space & ~np.concatenate([[False], space[:-1]]))
+        long = np.flatnonzero(pc.greater(pc.utf8_length(words.words), WIDTHS[-1]).to_numpy(zero_copy_only=False))
+        if not len(long):
+            return words
+        lengths = pc.utf8_length(words.words.take(pa.array(long))).to_numpy()
+        text = "".join(words.words.take(pa.array(long)).to_pylist())
+        characters = np.frombuffer(text.replace(SPACE, "\0").replace(" ", SPACE).encode("utf-32-le"), np.uint32).astype(np.int64)
+        apart = np.ones(len(characters), bool)
+        apart[1:] = ~np.isin(characters[:-1] << 21 | characters[1:], self.beside)
+        apart[np.cumsum(lengths) - lengths] = True
+        starts = np.flatnonzero(apart)
+        parts = pa.array([text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]).dictionary_encode()
+        # Each word has one code of its own, or those of its parts.
+        counts = np.ones(len(words.words), np.int64)
+        edges = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
+        counts[long] = np.diff(edges)
+        codes = np.repeat(np.arange(len(counts)), counts)
+        codes[ranges((np.cumsum(counts) - counts)[long], counts[long])] = len(counts) + parts.indices.to_numpy()
+        sizes = counts[words.codes]
+        codes = codes[ranges((np.cumsum(counts) - counts)[words.codes], sizes)]
+        return Chunked(codes, np.concatenate([[0], np.cumsum(sizes)])[words.offsets],
+                       pa.concat_arrays([words.words, parts.dictionary]))
+
     def segment(self, text: str, key: int = 0) -> list[int]:
         """The ids of ``text``; spaces become word marks, and a word mark in the text goes by its bytes.
 
@@ -236,23 +269,12 @@ def segment_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, se
             for part in text_batches(batch):
                 texts = pc.fill_null(part.column("text"), "")
                 of_text = part.column("key").to_numpy().view(np.uint64)
-                cut = chunked(texts, True)
-                # Words lead with their space; so does the first of a text, by its word mark.
-                words = cut.words.to_pylist()
+                cut = agenda.cut(texts)
                 lengths = np.diff(cut.offsets)
                 keys = mixed(np.repeat(of_text, lengths) + ranges(np.zeros(len(lengths), np.int64), lengths).astype(np.uint64))
-                spaced = [w if w[:1] == " " else " " + w for w in words]
-                flat, sizes, taken = agenda.segment_words(spaced, cut.codes, keys)
+                flat, sizes, taken = agenda.segment_words(cut.words.to_pylist(), cut.codes, keys)
                 ids = flat[ranges((np.cumsum(sizes) - sizes)[taken], sizes[taken])]
-                ends = np.concatenate([[0], np.cumsum(sizes[taken])])[cut.offsets]
-                out = [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
-                # A space at the start can merge with the word mark before it.
-                odd = pc.or_(pc.starts_with(texts, " "), pc.equal(texts, "")).to_numpy(zero_copy_only=False)
-                for row in np.flatnonzero(cut.whole | odd):
-                    text = texts[int(row)].as_py()
-                    out[row] = np.array(agenda.segment(" " + text, int(of_text[row])) if text else [], np.int64)
-                counts = np.array([len(i) for i in out])
-                ids = np.concatenate(out)
+                counts = np.diff(np.concatenate([[0], np.cumsum(sizes[taken])])[cut.offsets])
                 raw, byte_counts = agenda.decode(ids)
                 stops = np.concatenate([[0], np.cumsum(byte_counts)])[np.concatenate([[0], np.cumsum(counts)])]
                 decoded, packed = memoryview(raw), memoryview(ids.astype("<u4")).cast("B")
@@ -268,3 +290,20 @@ def segment_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, se
 
     schema = f"id {kind}, n_tokens bigint, ids_crc32 bigint, restored boolean" + ", ids array<int>" * keep_ids
     return rows.mapInArrow(segment, schema).withColumnRenamed("id", id_col)
+
+
+def decode_documents(segmented: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """``segmented`` with the text that the ids of :func:`segment_documents` stand for; null ids give a null text.
+
+    A column named like ``text_col`` is replaced; all others stay as they are.
+    """
+    @F.arrow_udf("binary")
+    def texts(ids: pa.Array) -> pa.Array:
+        raw, counts = MergeAgenda(model_path, 0.0).decode(ids.flatten().to_numpy())
+        stops = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(np.concatenate([[0], pc.fill_null(pc.list_value_length(ids), 0)]))]
+        data = memoryview(raw)
+        # The first byte is the word mark before the text.
+        return pa.array([bytes(data[a + 1:b]) if there else None for a, b, there in zip(stops[:-1], stops[1:], ids.is_valid().to_pylist())],
+                        pa.binary())
+
+    return segmented.withColumn(text_col, texts(F.col(ids_col)).cast("string"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.chunks import TextEncoder, text_batches
 
-SENTENCE_END = r"[.!?][\"')\]]*$|\n"
+SENTENCE_END = r"[.!?][\"')\]]*\s*$|\n"
 #: Padding tokens that a cut may cost: between sentences of a document, and inside a sentence.
 SENTENCE_PENALTY, INNER_PENALTY = 16, 128
 

@@ -2,14 +2,16 @@
 
 A vocabulary holds many strings that the tokenizer turns into exactly one
 token when they stand alone.  :func:`whole_tokens` proves which, once, by
-encoding each of them.  Counting then only looks the distinct words of a
-batch up in that set; the byte-pair merges run for the words outside it.
+encoding each of them.  Counting then cuts the distinct words of a batch
+into the pieces that the tokenizer merges on their own, and looks these up in
+that set; the byte-pair merges run only for the pieces outside it.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +64,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512,
             for part in text_batches(batch):
                 texts = pc.fill_null(part.column("text"), "")
                 cut = encoder.cut(texts)
-                lengths = np.ones(len(cut.words), np.int64)
-                rest = pc.invert(pc.is_in(cut.words, known))
-                _, _, merged = encoder.chunk_ids.table(cut.words.filter(rest))
-                lengths[rest.to_numpy(zero_copy_only=False)] = merged
+                special = encoder.encode.has_special(cut.words)
+                pieces = [[w] if s else encoder.encode.pretokens(w) for w, s in zip(cut.words.to_pylist(), special)]
+                coded = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
+                sizes = np.ones(len(coded.dictionary), np.int64)
+                rest = pc.invert(pc.is_in(coded.dictionary, known))
+                _, _, merged = encoder.chunk_ids.table(coded.dictionary.filter(rest))
+                sizes[rest.to_numpy(zero_copy_only=False)] = merged
+                running = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
+                lengths = np.diff(running[np.cumsum([0, *map(len, pieces)])])
                 before = np.concatenate([[0], np.cumsum(lengths[cut.codes])])
                 totals = np.diff(before[cut.offsets])
                 yield pa.record_batch({"id": part.column("id"), "n_bytes": pc.binary_length(texts).cast(pa.int64()),

@@ -7,14 +7,17 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from corpus_pipeline import without_near_copies
+from logtally.llm import chunks
+from logtally.llm.chunks import TextEncoder
 from logtally.llm.jaccard_forest import similar_documents
 from logtally.llm.line_dedup import remove_repeated_lines
-from logtally.llm.merge_dropout import MergeAgenda, segment_documents
+from logtally.llm.merge_dropout import MergeAgenda, decode_documents, segment_documents
 from logtally.llm.packing import choose_cuts, pack_documents
 from logtally.llm.queries import varied_segmentation
 from logtally.llm.suffix_dedup import remove_repeated_strings
@@ -63,6 +66,29 @@ def test_counts_equal_the_library(docs, nothing, name):
     assert count_tokens(nothing, vocabulary(name)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_the_library_around_all_white_space(name):
+    rng = random.Random(3)
+    pieces = ["a", "Bé", "漢字かな", " ", " ", "  ", "\t", "\n\n", "\r\n", "\x85", "\xa0", "\u3000", "\u2009", "\x1c", "end.", "don't",
+              "12", "<|endoftext|>", "<|", "İ", "Σ", "😀", "ab" * 30]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 20))) for _ in range(3000)] + [None]
+    encoder, library = TextEncoder(vocabulary(name)), Tokenizer.from_file(vocabulary(name))
+    for part in (texts[:1500], texts[1500:]):
+        ids, ends, _, _ = encoder(pa.array(part, pa.string()))
+        assert [i.tolist() for i in np.split(ids, ends[:-1])] == [
+            e.ids for e in library.encode_batch([t or "" for t in part], add_special_tokens=False)]
+
+
+def test_kept_chunks_have_a_byte_limit(monkeypatch):
+    monkeypatch.setattr(chunks, "CACHED_CHUNKS", 50)
+    encoder = TextEncoder(vocabulary("byte_bpe_50k.json"))
+    for i in range(5):
+        encoder(pa.array([" ".join(f"w{i}x{k}" for k in range(40)) + "  " + "long" * 5000]))
+    kept = encoder.chunk_ids
+    assert len(kept.known) == len(kept.starts) == 50 and max(map(len, kept.known)) <= chunks.LONGEST_CACHED
+    assert len(kept.ids) <= 50 * chunks.LONGEST_CACHED
+
+
 def test_numbers_survive_the_variable_length_code():
     rng = np.random.default_rng(0)
     for count in (0, 1, 3, 4, 5, 1000):
@@ -118,6 +144,8 @@ def test_segmentation_varies_and_decodes(docs, nothing):
     varied = segment_documents(docs, path, dropout=0.3).collect()
     assert all(r.restored for r in varied) and any(r.ids != plain[r.doc_id] for r in varied)
     assert varied == segment_documents(docs, path, dropout=0.3).collect()
+    again = decode_documents(segment_documents(docs, path, dropout=0.3), path)
+    assert {r.doc_id: r.text for r in again.collect()} == {i: t or "" for i, t, *_ in made_up_rows()}
     assert segment_documents(nothing, path).count() == 0
 
 
