@@ -9,13 +9,15 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from corpus_pipeline import without_near_copies
 from logtally.llm import chunks
+from logtally.llm.cells import local_roots
 from logtally.llm.chunks import TextEncoder
-from logtally.llm.jaccard_forest import similar_documents
+from logtally.llm.jaccard_forest import DEEPEST, TREES, similar_documents, trie_groups
 from logtally.llm.line_dedup import remove_repeated_lines
 from logtally.llm.merge_dropout import MergeAgenda, decode_documents, segment_documents
 from logtally.llm.packing import choose_cuts, pack_documents
@@ -208,6 +210,25 @@ def test_one_of_several_equal_rows_stays(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "h i j"), (5, "a b c d e f g"), (7, None)]
 
 
+def test_an_id_with_two_texts_loses_only_the_copy(spark):
+    base, other = " ".join(f"w{i}" for i in range(80)), " ".join(f"v{i}" for i in range(80))
+    rows = [(1, base), (1, base), (2, base + " end"), (3, other), (3, base + " fin"), (9, "short text")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("node", F.lit(1)).withColumn("version", F.lit("a"))
+    found = sorted(tuple(r) for r in similar_documents(docs).collect())
+    assert found == [(1, 3, 1), (1, 3, 1), (2, 3, 1), (3, 0, 3), (3, 3, 1), (9, 0, 9)]
+    assert sorted((r.doc_id, r.text) for r in without_near_copies(spark, docs, "").collect()) == [(1, base), (3, other), (9, "short text")]
+
+
+def test_a_subtree_joins_what_all_pairs_join():
+    rng = np.random.default_rng(4)
+    marks = rng.integers(0, 256, (12, TREES * DEEPEST), dtype=np.uint8)[rng.integers(0, 12, 300)]
+    marks = np.where(rng.random(marks.shape) < rng.choice([0.02, 0.3], (300, 1)), rng.integers(0, 256, marks.shape), marks).astype(np.uint8)
+    a, b = np.nonzero((marks[:, None] == marks[None]).mean(axis=2) >= 0.6)
+    expected = local_roots(a, b, np.arange(300))
+    group = trie_groups(marks, 3, 4, 0.6)
+    assert len(set(zip(group.tolist(), expected.tolist()))) == len(set(group.tolist())) == len(set(expected.tolist())) > 12
+
+
 def test_repeated_lines_go_from_the_later_place(spark, nothing):
     long = "a line that is long enough to count as a run of its own, all alone"
     rows = [(1, f"x\n{long}\ny", "a", 1), (2, f"{long} \nnew", "b", 2), (3, "p\nq\nr\ns", "c", 3), (4, "0\np\nq\nr\n1\nx", "d", 4),
