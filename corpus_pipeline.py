@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.jaccard_forest import similar_documents
+from logtally.llm.jaccard_forest import without_similar_documents
 from logtally.llm.line_dedup import remove_repeated_lines
 from logtally.llm.packing import pack_documents
 from logtally.llm.queries import held_out, tokenizer
@@ -36,8 +36,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and one of several equal rows."""
-    copies = similar_documents(docs).filter(F.col("class_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return without_similar_documents(docs)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
