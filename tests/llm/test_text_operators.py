@@ -247,9 +247,9 @@ def test_every_repeated_run_of_lines_goes(spark):
     for i, text in enumerate(texts):
         gone = set()
         for start in range(len(text)):
-            for stop in range(start + 1, len(text) + 1):
+            for stop in range(start + 1, min(start + 3, len(text)) + 1):  # longer runs are made up of these
                 run = tuple(text[start:stop])
-                if len(run) >= 3 or sum(map(len, run)) >= 60:
+                if len(run) == 3 and any(run) or sum(map(len, run)) >= 60:
                     gone |= set(range(start, stop)) if run in seen else set()
                     seen.add(run)
         expected[i] = [line for k, line in enumerate(text) if k not in gone]
@@ -258,6 +258,14 @@ def test_every_repeated_run_of_lines_goes(spark):
         i: ("\n".join(kept), len(kept)) for i, kept in expected.items()}
 
 
+def test_blank_lines_alone_are_no_repeat_and_all_columns_stay(spark):
+    texts = ["one\n\n\n\ntwo", "three\n\n\n\nfour", "p\nq\nr", "p\nq\nr\ns"]
+    docs = spark.createDataFrame([(i, t, i, "x") for i, t in enumerate(texts)], "doc_id int, text string, `row` int, `_document` string")
+    cut = remove_repeated_lines(docs)
+    assert cut.columns == [*docs.columns, "n_lines", "n_removed"]
+    assert sorted(map(tuple, cut.collect())) == [(0, texts[0], 0, "x", 5, 0), (1, texts[1], 1, "x", 5, 0), (2, texts[2], 2, "x", 3, 0), (3, "s", 3, "x", 4, 3)]
+
+
 def test_links_equal_all_pairs(spark, nothing):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(500)]
