@@ -2,10 +2,10 @@
 
 Whether a place repeats an earlier one is read from suffix order: the
 longest previous factor of a suffix is shared with the nearest suffix, up or
-down the order, that starts earlier in the corpus.  Only factors of at least
-``length`` bytes count here, so suffixes are ordered by their first
-``length`` bytes and, where these agree, by place; then the suffix just
-above tells all.
+down the order, that starts earlier in the corpus.  These previous and next
+smaller positions give an array of factor lengths, and where a factor
+reaches ``length`` bytes, the later copy goes.  Longer factors need not be
+told apart, so suffixes are ordered by their first ``length`` bytes.
 
 A corpus has too many suffixes to order at once, and most have no equal.
 The texts are therefore cut into content-defined segments (see
@@ -134,27 +134,49 @@ def _first_of_equal(s: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order[new], first[new]
 
 
+def longest_previous_factors(shared: np.ndarray, place: np.ndarray, least: int) -> np.ndarray:
+    """For suffixes in suffix order: how many bytes each has in common with one that starts earlier.
+
+    ``shared[i]`` is the common prefix of suffix i and the one above, 0 for
+    the first, and ``place`` where each starts in the corpus.  Equal places
+    are the same suffix.  Factors shorter than ``least`` count as 0.
+    """
+    factors = np.zeros_like(shared)
+    for step in (1, -1):
+        # The nearest smaller place above, then below: pointers move on by the pointers of those they hit.
+        own = place[::step]
+        reach = shared.copy() if step == 1 else np.append(0, shared[:0:-1])
+        nearest = np.arange(len(own)) - 1
+        searching = np.flatnonzero(reach >= least)
+        while len(searching):
+            searching = searching[own[nearest[searching]] >= own[searching]]
+            hit = nearest[searching]
+            reach[searching] = np.minimum(reach[searching], reach[hit])
+            nearest[searching] = nearest[hit]
+            searching = searching[reach[searching] >= least]
+        factors = np.maximum(factors, np.where(reach >= least, reach, 0)[::step])
+    return factors
+
+
 def repeated_windows(texts: np.ndarray, offsets: np.ndarray, counts: np.ndarray, length: int,
                      *origin: np.ndarray) -> np.ndarray:
-    """For pieces of ``texts`` in corpus order: which of their windows start with a string that occurs earlier.
-
-    Piece i has ``counts[i]`` suffixes from ``offsets[i]``.  They are put in
-    suffix order over their first ``length`` bytes; equal ones keep corpus
-    order, so that the longest previous factor reaches ``length`` exactly if
-    the suffix just above is equal that far.  ``origin`` tells the place of
-    each suffix in the corpus: pieces of equal documents can hold the same
-    place several times, and it does not repeat itself.
+    """Which suffixes of pieces of ``texts`` start with ``length`` bytes that occur earlier.
+
+    Piece i has ``counts[i]`` suffixes from ``offsets[i]``.  ``origin`` tells
+    the place of each suffix in the corpus, most significant first: pieces of
+    equal documents can hold the same place several times.
     """
-    places = ranges(offsets, counts)
-    suffixes = np.lib.stride_tricks.sliding_window_view(texts, length)[places]
-    keys = suffixes.view(f"S{length}").ravel()
-    order = np.argsort(keys, kind="stable")
+    suffixes = np.lib.stride_tricks.sliding_window_view(texts, length)[ranges(offsets, counts)]
+    order = np.argsort(suffixes.view(f"S{length}").ravel(), kind="stable")
     ordered = suffixes[order]
-    first = np.ones(len(places), bool)
-    first[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
-    earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(places)), 0))]
-    repeated = np.zeros(len(places), bool)
-    repeated[order] = np.any([o[order] != o[earliest] for o in origin], axis=0)
+    differs = ordered[1:] != ordered[:-1]
+    shared = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), length))
+    along = np.lexsort(origin[::-1])
+    new = np.any([o[along[1:]] != o[along[:-1]] for o in origin], axis=0)
+    place = np.zeros(len(along), np.int64)
+    place[along[1:]] = np.cumsum(new)
+    repeated = np.zeros(len(order), bool)
+    repeated[order] = longest_previous_factors(shared, place[order], length) >= length
     return repeated
 
 
@@ -194,8 +216,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
     spark = docs.sparkSession
     added = ("kept_bytes", "n_bytes", "n_removed", "n_spans")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).withColumns({
-        "_id": F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2 ** 63)), "_version": F.xxhash64(text)})
+    own = [c for c in docs.columns if c not in added]
+    # The other columns travel as one, so that none can clash with those used here.
+    rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2 ** 63)).alias("id"), F.xxhash64(text).alias("version"),
+                       F.col(text_col).alias("text"), F.struct(*[F.col(f"`{c}`") for c in own if c != text_col]).alias("row"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
 
@@ -206,7 +230,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
             yield from _packed(FOUND, (found["key"][order[first]] % np.uint64(buckets)).astype(np.int64), _where(found, order[first]))
             yield from _per_document(REPEATED, _where(found, order[~first], "id", "version", "start", "count"))
 
-    found = stored(rows.select(F.col("_id").alias("id"), F.col("_version").alias("version"), text.alias("text"))
+    found = stored(rows.withColumn("text", F.coalesce("text", F.lit(""))).drop("row")
                    .mapInArrow(find, PACKED), "segments")
 
     def classify(group: pa.Table) -> pa.Table:
@@ -224,15 +248,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
     judged = stored(found.filter(F.col("kind") == FOUND).groupBy("target").applyInArrow(classify, PACKED), "judged-segments")
 
     def at_home(packs: DataFrame) -> DataFrame:
-        return (packs.groupBy(F.col("document").alias("_id"), F.col("edition").alias("_version"))
-                .agg(F.collect_list(F.struct("start", "count", "key", "content")).alias("_parts")))
+        return (packs.groupBy(F.col("document").alias("id"), F.col("edition").alias("version"))
+                .agg(F.collect_list(F.struct("start", "count", "key", "content")).alias("parts")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            for part in text_batches(batch.filter(batch.column("_parts").is_valid()), text_col):
+            for part in text_batches(batch.filter(batch.column("parts").is_valid())):
                 pieces = []
-                for i, version, text, parts in zip(*[part.column(c) for c in ("_id", "_version", text_col, "_parts")]):
+                for i, version, text, parts in zip(*[part.column(c) for c in ("id", "version", "text", "parts")]):
                     if (i, version) == last:  # the join puts equal documents next to each other; one speaks for all
                         continue
                     last = i, version
@@ -283,16 +307,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
         return _table(_per_document(REPEATED, again))
 
     # The texts take the same columns and join as at the end, so that they are shuffled once for both.
-    decided = (rows.join(at_home(judged.filter(F.col("kind") == UNSURE)), ["_id", "_version"], "left").mapInArrow(fetch, PACKED)
+    decided = (rows.join(at_home(judged.filter(F.col("kind") == UNSURE)), ["id", "version"], "left").mapInArrow(fetch, PACKED)
                .groupBy("target").applyInArrow(decide, PACKED))
     again = found.filter(F.col("kind") == REPEATED).union(judged.filter(F.col("kind") == REPEATED)).union(decided)
-    own = [c for c in rows.columns if c not in ("_id", "_version")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_batches(batch, text_col):
+            for part in text_batches(batch):
                 kept, removed, runs = [], [], []
-                for value, parts in zip(part.column(text_col), part.column("_parts")):
+                for value, parts in zip(part.column("text"), part.column("parts")):
                     data = value.as_buffer().to_pybytes() if value.is_valid else b""
                     start = stop = np.zeros(0, np.int64)
                     if parts.is_valid:
@@ -304,10 +327,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, whole_characters
                     kept.append(b"".join(data[a:b] for a, b in zip([0, *stop.tolist()], [*start.tolist(), len(data)])))
                     removed.append(len(data) - len(kept[-1]))
                     runs.append(len(start))
-                sizes = pc.fill_null(pc.binary_length(part.column(text_col)), 0).cast(pa.int64())
-                yield pa.record_batch([*[part.column(c) for c in own], pa.array(kept, pa.binary()), sizes,
-                                       pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], [*own, *added])
+                sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())
+                yield pa.record_batch([part.column("row"), part.column("text"), pa.array(kept, pa.binary()), sizes,
+                                       pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], ["row", "text", *added])
 
-    schema = rows.select(*[F.col(f"`{c}`") for c in own]).limit(0).withColumns(
+    schema = rows.select("row", "text").limit(0).withColumns(
         {"kept_bytes": F.lit(b""), **{c: F.lit(0).cast("bigint") for c in added[1:]}}).schema
-    return rows.join(at_home(again), ["_id", "_version"], "left").mapInArrow(cut, schema)
+    result = rows.join(at_home(again), ["id", "version"], "left").mapInArrow(cut, schema)
+    return result.select(*[(F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in own], *added)
