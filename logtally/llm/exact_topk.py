@@ -8,8 +8,9 @@ the highest score that a vector not yet met can have; a query stops once
 that bound cannot reach its k-th result.  Queries walk in step, so that the
 scores of a depth are one matrix product.
 
-Each block's best k per query are merged by a top-k per group, which also
-starts inside the tasks.
+A query visits the block of its own row first.  Its k-th score there is a
+floor for all other blocks: their walks end early, and they return only what
+can still enter the result.  A top-k per query merges the blocks.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ def walk_order(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                 depths: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query row, id, score)`` of each query's best ``k`` in a block that lies in walk order."""
+                 depths: np.ndarray, k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(query row, id, score)`` of each query's best ``k`` of at least its floor in a block that lies in walk order."""
     exact = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1] < 2 ** 53
     kind = np.float64 if exact else np.int64
     q, v = queries.astype(kind), vectors.astype(kind)
@@ -58,7 +59,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         scores[own] = np.iinfo(np.int64).min
         names = np.where(own, np.iinfo(np.int64).max, ids[None, start:stop])
         # Only what reaches the k-th score so far can enter a result.
-        reach = (scores >= best_score[active, -1][:, None]) & ~own
+        reach = (scores >= np.maximum(best_score[active, -1], floors[active])[:, None]) & ~own
         for row in np.flatnonzero(reach.any(axis=1)):
             s = np.concatenate([best_score[active[row]], scores[row, reach[row]]])
             n = np.concatenate([best_id[active[row]], names[row, reach[row]]])
@@ -70,7 +71,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         if stop < len(v):
             depth = depths[stop]  # vectors from here on lie at this depth or deeper in every list
             bound = up[active] @ lists[len(v) - 1 - depth] + down[active] @ lists[depth]
-            active = active[bound >= best_score[active, -1]]
+            active = active[bound >= np.maximum(best_score[active, -1], floors[active])]
             if not len(active):
                 break
     row, place = np.nonzero(best_id != np.iinfo(np.int64).max)
@@ -88,7 +89,9 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, id_c
     Components become ``floor(scale * x)`` and the score is their integer
     inner product.  ``is_query`` is a condition on the rows of ``vectors``;
     the candidates of a query are all rows with another id.  Equal scores
-    rank by smaller id; fewer candidates give fewer rows.  Vectors that are
+    rank by smaller id; fewer candidates give fewer rows.  A repeated row is
+    searched for once and found as often as it stands there; an id with
+    several vectors is searched for with each of them.  Vectors that are
     null, empty or hold a null or non-finite component take no part, and
     vectors of different length are never compared.
     """
@@ -109,28 +112,61 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, id_c
                          "vectors": [values[met].tobytes()], "depths": [depths.astype(np.int64).tobytes()]})
 
     def pack(group: pa.Table) -> pa.Table:
-        return pa.table({"width": group["width"][:1], "query_ids": [group["id"].to_numpy().tobytes()],
+        return pa.table({"block": group["block"][:1], "width": group["width"][:1],
+                         "query_ids": [group["id"].to_numpy().tobytes()], "versions": [group["version"].to_numpy().tobytes()],
                          "queries": [group["v"].combine_chunks().flatten().to_numpy().tobytes()]})
 
     lists = stored(rows.groupBy("block", "width").applyInArrow(
         build, "block int, width int, ids binary, vectors binary, depths binary"), "lists")
-    asked = rows.filter("q").groupBy("block", "width").applyInArrow(pack, "width int, query_ids binary, queries binary")
-    # Each block of queries visits each block of vectors.
-    visits = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    asked = (rows.filter("q").withColumn("version", F.xxhash64("v")).dropDuplicates(["id", "version"]).groupBy("block", "width")
+             .applyInArrow(pack, "block int, width int, query_ids binary, versions binary, queries binary"))
+
+    def visit(pair: dict) -> dict[str, np.ndarray]:
+        """The rows found for a block of queries in a block of vectors, and the place of each one's query."""
+        shape, query_ids = (-1, pair["width"]), np.frombuffer(pair["query_ids"], np.int64)
+        floors = np.frombuffer(pair["floors"], np.int64) if "floors" in pair else np.full(len(query_ids), np.iinfo(np.int64).min)
+        row, found, score = search_block(
+            np.frombuffer(pair["queries"], np.int64).reshape(shape), query_ids,
+            np.frombuffer(pair["vectors"], np.int64).reshape(shape), np.frombuffer(pair["ids"], np.int64),
+            np.frombuffer(pair["depths"], np.int64), k, floors)
+        return {"row": row, "id": found, "score": score}
+
+    def search_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                found = visit(pair)
+                floors = np.full(len(pair["query_ids"]) // 8, np.iinfo(np.int64).min)
+                full = np.flatnonzero(np.bincount(found["row"], minlength=len(floors)) == k)
+                lowest = np.full(len(floors), np.iinfo(np.int64).max)
+                np.minimum.at(lowest, found["row"], found["score"])
+                floors[full] = lowest[full]
+                yield pa.record_batch({c: [pair[c]] for c in ("query_ids", "versions", "queries")} | {
+                    "home": pa.array([pair["block"]], pa.int32()), "width": pa.array([pair["width"]], pa.int32()),
+                    "floors": [floors.tobytes()], **{f"found_{c}": [v.astype(np.int64).tobytes()] for c, v in found.items()}})
+
+    def results(pair: dict, found: dict[str, np.ndarray]) -> pa.RecordBatch:
+        query_ids, versions = (np.frombuffer(pair[c], np.int64)[found["row"]] for c in ("query_ids", "versions"))
+        return pa.record_batch({"query_id": query_ids, "version": versions, "id": found["id"], "score": found["score"]})
+
+    def found_at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                yield results(pair, {c: np.frombuffer(pair[f"found_{c}"], np.int64) for c in ("row", "id", "score")})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_pylist():
-                shape = (-1, pair["width"])
-                query_ids = np.frombuffer(pair["query_ids"], np.int64)
-                row, found, score = search_block(
-                    np.frombuffer(pair["queries"], np.int64).reshape(shape), query_ids,
-                    np.frombuffer(pair["vectors"], np.int64).reshape(shape), np.frombuffer(pair["ids"], np.int64),
-                    np.frombuffer(pair["depths"], np.int64), k)
-                yield pa.record_batch({"query_id": query_ids[row], "id": found, "score": score})
-
-    found = (visits.join(lists, ["block", "width"]).repartition("block", F.xxhash64("query_ids"))
-             .mapInArrow(search, "query_id bigint, id bigint, score bigint"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+                yield results(pair, visit(pair))
+
+    packs = "query_ids binary, versions binary, queries binary, home int, width int, floors binary"
+    begun = stored(asked.join(lists, ["block", "width"]).mapInArrow(
+        search_home, f"{packs}, found_row binary, found_id binary, found_score binary"), "searches")
+    # Each block of queries visits each other block of vectors.
+    visits = (begun.select("query_ids", "versions", "queries", "home", "width", "floors", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+              .filter("block <> home"))
+    schema = "query_id bigint, version bigint, id bigint, score bigint"
+    found = (visits.join(lists, ["block", "width"]).repartition("block", "home").mapInArrow(search, schema)
+             .union(begun.mapInArrow(found_at_home, schema)))
+    best = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int"), F.col("id").alias(id_col), "score"))
