@@ -115,6 +115,7 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.98, id_col: str =
     marks the row that bears it.  No link lies below ``similarity``; one can
     be missed only between groups that no other link joins.
 
+    An id with several labels is judged under each of them by itself.
     Vectors that are null, empty, all zero or hold a null or non-finite
     component have no links, nor have vectors of different length.
     """
@@ -126,8 +127,8 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.98, id_col: str =
     rows = rows.withColumn("v", F.when(F.col("id").isNotNull() & F.col("label").isNotNull() & usable, v))
     label = rows.schema["label"].dataType.simpleString()
     distinct = stored(rows.filter(v.isNotNull()).groupBy("label", "v")
-                      .agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
-                      .withColumn("width", F.size("v")), "distinct-vectors")
+                      .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                      .withColumns({"width": F.size("v"), "node": F.monotonically_increasing_id()}), "distinct-vectors")
     held = distinct.mapInArrow(_with_filters, f"label {label}, filter bigint, node bigint, unit binary")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +157,11 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.98, id_col: str =
         unit, f"label {label}, component bigint, node bigint, copies bigint, unit binary")
     links = (cells(members, ["label", "component"], "node").mapInArrow(count, "node bigint, links bigint")
              .groupBy("node").agg(F.sum("links").alias("links")))
-    known = (distinct.join(groups.join(links, "node"), "node", "left")
+    # An id can stand under several labels, so groups are named by nodes first and by their smallest id at last.
+    named = distinct.join(groups, "node").groupBy("component").agg(F.min("first").alias("smallest"))
+    known = (distinct.join(groups.join(named, "component").join(links, "node").select("node", "links", "smallest"), "node", "left")
              .select("label", "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "node").alias("component")))
+                     F.coalesce("smallest", "first").alias("component")))
     return (rows.join(known, ["label", "v"], "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("component", "id").alias("component_id"))
