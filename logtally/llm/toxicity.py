@@ -27,6 +27,7 @@ from logtally.llm.gated_network import new_network, train, window_logits
 
 WINDOW, STRIDE = 32, 16
 GRAM_BITS = 18
+EXCERPTS = 8
 MARKS = ".,;:!?\"'()[]{}<>*_-"
 
 
@@ -144,7 +145,9 @@ def fit(texts: list[str | None], labels: np.ndarray) -> dict:
 
 
 def score_texts(model: dict, texts: pa.Array) -> np.ndarray:
-    """The chance that each text is toxic; 0 for a text without words."""
+    """The chance that each text is toxic; 0 for a text without words, and for all by an empty model."""
+    if not model:
+        return np.zeros(len(texts))
     words = _read(texts)
     features = _features(words, model["table"], model["values"], model["grams"])
     codes, there, document = _windows(words)
@@ -158,23 +161,28 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     """Fit a model on labelled documents.
 
     At most ``sample_rows`` documents of each class train it, chosen by a
-    hash of their id among those of at most ``sample_chars`` characters for
-    which ``usable``, a condition on the labels table, holds.  Null labels
-    are left out; a document with several labels is toxic if one says so.
-    Both classes must occur.
+    hash of their id among those for which ``usable``, a condition on the
+    labels table, holds.  A text of more than ``sample_chars`` characters
+    enters with that many, as excerpts spread evenly over all of it.  Null
+    labels are left out; a document with several labels is toxic if one says
+    so.  Without both toxic and clean documents nothing can be learned, and
+    the model scores every text 0.
     """
     known = labels.filter(F.col(label_col).isNotNull() & (F.lit(True) if usable is None else usable))
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.length("text") <= sample_chars)
+    text, piece = F.col(text_col), sample_chars // EXCERPTS
+    spread = [F.substr(text, F.floor((F.length(text) - piece) * k / (EXCERPTS - 1)).cast("int") + 1, F.lit(piece)) for k in range(EXCERPTS)]
+    texts = docs.select(F.col(id_col).alias("id"), F.when(F.length(text) <= sample_chars, text).otherwise(F.concat_ws(" ", *spread)).alias("text"))
+    texts = texts.filter(F.trim("text") != "")
     rows = []
     for label in (1, 0):
-        # Some ids have long or missing texts, so twice as many are looked up.
+        # Some ids have no text, so twice as many are looked up.
         picked = known.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(2 * sample_rows)
         rows.append(texts.join(F.broadcast(picked), "id").orderBy(F.xxhash64("id"), "id").limit(sample_rows)
                     .select("text", "label").toPandas())
     sample = pd.concat(rows)
     if sample["label"].nunique() < 2:
-        raise ValueError("the labelled sample needs toxic and clean documents")
+        return {}
     return fit(sample["text"].tolist(), sample["label"].to_numpy())
 
 
