@@ -22,7 +22,7 @@ from logtally.llm.line_dedup import remove_repeated_lines
 from logtally.llm.merge_dropout import MergeAgenda, decode_documents, segment_documents
 from logtally.llm.packing import choose_cuts, pack_documents
 from logtally.llm.queries import varied_segmentation
-from logtally.llm.suffix_dedup import remove_repeated_strings
+from logtally.llm.suffix_dedup import longest_previous_factors, remove_repeated_strings
 from logtally.llm.token_counts import count_tokens
 from logtally.llm.token_files import decode_numbers, encode_numbers, read_token_files, write_token_files
 
@@ -186,14 +186,30 @@ def test_strings_seen_earlier_are_removed(docs, nothing):
                 gone[p:p + 100] = b"\1" * 100
             seen.add(data[p:p + 100])
         expected[i] = bytes(c for c, g in zip(data, gone) if not g)
-    cut = remove_repeated_strings(docs)
-    assert cut.columns[:4] == docs.columns
+    cut = remove_repeated_strings(docs.withColumn("_id", F.lit("mine")))
+    assert cut.columns[:5] == [*docs.columns, "_id"] and cut.filter("_id = 'mine'").count() == len(expected)
     assert {r.doc_id: bytes(r.kept_bytes) for r in cut.collect()} == expected
     for r in remove_repeated_strings(docs, whole_characters=True).collect():
         bytes(r.kept_bytes).decode()
     assert remove_repeated_strings(nothing).count() == 0
 
 
+def test_factors_equal_brute_force():
+    rng = np.random.default_rng(1)
+    for _ in range(40):
+        text = rng.integers(97, 100, rng.integers(2, 60)).astype(np.uint8).tobytes()
+        order = sorted(range(len(text)), key=lambda i: text[i:])
+
+        def common(i, j):
+            return next((k for k in range(len(text)) if text[i + k:i + k + 1] != text[j + k:j + k + 1] or max(i, j) + k >= len(text)), len(text))
+
+        shared = np.array([0] + [common(i, j) for i, j in zip(order, order[1:])])
+        expected = [max((common(i, j) for j in range(i)), default=0) for i in order]
+        for least in (1, 3):
+            factors = longest_previous_factors(shared, np.array(order), least)
+            assert factors.tolist() == [f if f >= least else 0 for f in expected]
+
+
 def test_equal_rows_do_not_repeat_each_other(spark):
     rng = random.Random(4)
     short, other, long = (" ".join(str(rng.random()) for _ in range(n)) for n in (20, 20, 26_000))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from logtally.llm import exact_topk
 from logtally.llm.cap_filters import CAP, FEWEST, codewords, decode_filters, similar_vectors
 from logtally.llm.exact_topk import exact_top_k
 from logtally.llm.gated_network import _gradients, _pool, _run, new_network
@@ -72,6 +73,29 @@ def test_top_k_equals_brute_force(spark):
     assert exact_top_k(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_an_id_under_two_labels_joins_no_groups(spark):
+    a, b = [1.0, 0.0, 0.0, 0.1], [0.0, 1.0, 0.2, 0.0]
+    rows = [(1, a, 1), (5, a, 1), (5, b, 2), (7, b, 2), (7, b, 2)]
+    found = similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (5, 1, 1, False), (5, 2, 5, True), (7, 2, 5, False), (7, 2, 5, False)]
+
+
+def test_repeated_rows_are_searched_once_and_found_as_often_as_they_stand(spark):
+    rows = [(0, [1.0, 1.0], 1), (0, [1.0, 1.0], 1), (0, [-1.0, 0.0], 1), *[(i, [float(i), 0.0], 1) for i in range(1, 5)], (4, [4.0, 0.0], 1)]
+    found = exact_top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0, k=3, scale=1).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, -1), (1, 4, 4), (2, 2, -2), (2, 4, 4), (3, 3, -3), (3, 3, 3)]
+
+
+def test_blocks_of_vectors_are_searched_like_one(spark, monkeypatch):
+    rows = [(i, np.random.default_rng(i).integers(-9, 9, 6).astype(float).tolist(), 1) for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    whole = exact_top_k(docs, F.col("vec_id") % 20 == 0, k=60, scale=1).collect()
+    monkeypatch.setattr(exact_topk, "BLOCK_ROWS", 40)  # some blocks hold fewer than k rows
+    for k in (60, 5):
+        parts = exact_top_k(docs, F.col("vec_id") % 20 == 0, k=k, scale=1).collect()
+        assert sorted(parts) == sorted(r for r in whole if r["rank"] <= k) and len(parts) == 15 * k
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     net, x, there = new_network(3), rng.standard_normal((4, 5, 3)), np.ones((4, 5), bool)
@@ -108,3 +132,11 @@ def test_toxicity_on_held_out_rows(spark):
     scored = {r.doc_id: r for r in score_toxicity(docs, train_toxicity(docs, known, usable=F.col("doc_id") < 400)).collect()}
     right = [scored[i].is_toxic == bool(label) for i, label in labels if i >= 400]
     assert sum(right) / len(right) > 0.95 and not scored[1000].is_toxic and not scored[1001].is_toxic
+
+
+def test_without_examples_nothing_is_toxic(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id bigint, text string")
+    for labels in ([], [(1, 1)]):
+        model = train_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+        assert [r.toxicity for r in score_toxicity(docs, model).collect()] == [0.0, 0.0]
+    assert score_toxicity(docs.limit(0), model).count() == 0
