@@ -182,7 +182,10 @@ def _classes(docs: DataFrame, similarity: float, words: int, recall: float, id_c
             together = np.flatnonzero(np.bincount(group, minlength=len(group))[group] > 1)
             if len(together):
                 names = cell["item"].to_numpy()
-                yield pa.record_batch({"item": names[together], "root": names[group[together]]})
+                # Named by its smallest member, a group has the same name in most trees.
+                smallest = names.copy()
+                np.minimum.at(smallest, group, names)
+                yield pa.record_batch({"item": names[together], "root": smallest[group[together]]})
 
     keyed = items.select("item", "marks", F.posexplode("prefixes").alias("tree", "prefix"))
     near = cells(keyed, ["prefix"], "item", SUBTREE_ROWS).mapInArrow(meet, "item bigint, root bigint")
