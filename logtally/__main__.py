@@ -18,10 +18,10 @@ import argparse
 import inspect
 import sys
 
-from logtally.plans import access_log, jobs, notes, quality, records, totals_files, traffic_log
+from logtally.plans import access_log, activity, jobs, notes, quality, records, totals_files, traffic_log
 from logtally.session import build_session
 
-QUERY_MODULES = [traffic_log, access_log, totals_files, notes, records, quality]
+QUERY_MODULES = [traffic_log, access_log, totals_files, notes, records, activity, quality]
 
 FILE_JOBS = {
     "word_count": jobs.word_count_job,

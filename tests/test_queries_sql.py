@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from logtally.plans import access_log, notes, quality, records, totals_files, traffic_log
+from logtally.plans import access_log, activity, notes, quality, records, totals_files, traffic_log
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, scale_folder
 
-MODULES = [traffic_log, access_log, totals_files, notes, records, quality]
+MODULES = [traffic_log, access_log, totals_files, notes, records, activity, quality]
 
 
 def _pairs():
