@@ -100,8 +100,8 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, id_c
     rows = (vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"), is_query.alias("q"))
             .filter(F.col("id").isNotNull() & (F.size("v") > 0) & usable)
             .select("id", whole.alias("v"), F.size("v").alias("width"), F.coalesce("q", F.lit(False)).alias("q")))
-    count = rows.count()
-    blocks = max(1, math.ceil(count / BLOCK_ROWS))
+    counts = rows.agg(F.count(F.lit(1)), F.count_if("q")).first()
+    blocks, groups = (max(1, math.ceil(count / BLOCK_ROWS)) for count in counts)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
 
     def build(group: pa.Table) -> pa.Table:
@@ -121,51 +121,57 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, id_c
     asked = (rows.filter("q").withColumn("version", F.xxhash64("v")).dropDuplicates(["id", "version"]).groupBy("block", "width")
              .applyInArrow(pack, "block int, width int, query_ids binary, versions binary, queries binary"))
 
-    def visit(pair: dict) -> dict[str, np.ndarray]:
-        """The rows found for a block of queries in a block of vectors, and the place of each one's query."""
-        shape, query_ids = (-1, pair["width"]), np.frombuffer(pair["query_ids"], np.int64)
-        floors = np.frombuffer(pair["floors"], np.int64) if "floors" in pair else np.full(len(query_ids), np.iinfo(np.int64).min)
+    def visit(pack: dict, block: dict) -> dict[str, np.ndarray]:
+        """The rows found for a pack of queries in a block of vectors, and the place of each one's query."""
+        shape, query_ids = (-1, pack["width"]), np.frombuffer(pack["query_ids"], np.int64)
+        floors = np.frombuffer(pack["floors"], np.int64) if "floors" in pack else np.full(len(query_ids), np.iinfo(np.int64).min)
         row, found, score = search_block(
-            np.frombuffer(pair["queries"], np.int64).reshape(shape), query_ids,
-            np.frombuffer(pair["vectors"], np.int64).reshape(shape), np.frombuffer(pair["ids"], np.int64),
-            np.frombuffer(pair["depths"], np.int64), k, floors)
+            np.frombuffer(pack["queries"], np.int64).reshape(shape), query_ids,
+            np.frombuffer(block["vectors"], np.int64).reshape(shape), np.frombuffer(block["ids"], np.int64),
+            np.frombuffer(block["depths"], np.int64), k, floors)
         return {"row": row, "id": found, "score": score}
 
-    def search_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_pylist():
-                found = visit(pair)
-                floors = np.full(len(pair["query_ids"]) // 8, np.iinfo(np.int64).min)
-                full = np.flatnonzero(np.bincount(found["row"], minlength=len(floors)) == k)
-                lowest = np.full(len(floors), np.iinfo(np.int64).max)
-                np.minimum.at(lowest, found["row"], found["score"])
-                floors[full] = lowest[full]
-                yield pa.record_batch({c: [pair[c]] for c in ("query_ids", "versions", "queries")} | {
-                    "home": pa.array([pair["block"]], pa.int32()), "width": pa.array([pair["width"]], pa.int32()),
-                    "floors": [floors.tobytes()], **{f"found_{c}": [v.astype(np.int64).tobytes()] for c, v in found.items()}})
-
-    def results(pair: dict, found: dict[str, np.ndarray]) -> pa.RecordBatch:
-        query_ids, versions = (np.frombuffer(pair[c], np.int64)[found["row"]] for c in ("query_ids", "versions"))
+    def search_home(packs: pa.Table, home: pa.Table) -> pa.Table:
+        begun = []
+        for pack in packs.to_pylist():  # none where a block holds no query
+            found = visit(pack, home.to_pylist()[0])
+            floors = np.full(len(pack["query_ids"]) // 8, np.iinfo(np.int64).min)
+            full = np.flatnonzero(np.bincount(found["row"], minlength=len(floors)) == k)
+            lowest = np.full(len(floors), np.iinfo(np.int64).max)
+            np.minimum.at(lowest, found["row"], found["score"])
+            floors[full] = lowest[full]
+            begun.append({c: pack[c] for c in ("query_ids", "versions", "queries", "width")} | {
+                "home": pack["block"], "floors": floors.tobytes(), **{f"found_{c}": v.astype(np.int64).tobytes() for c, v in found.items()}})
+        return pa.Table.from_pylist(begun, pa.schema([
+            (c, pa.int32() if c in ("home", "width") else pa.binary()) for c in (
+                "query_ids", "versions", "queries", "home", "width", "floors", "found_row", "found_id", "found_score")]))
+
+    def results(pack: dict, found: dict[str, np.ndarray]) -> pa.RecordBatch:
+        query_ids, versions = (np.frombuffer(pack[c], np.int64)[found["row"]] for c in ("query_ids", "versions"))
         return pa.record_batch({"query_id": query_ids, "version": versions, "id": found["id"], "score": found["score"]})
 
     def found_at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in batch.to_pylist():
-                yield results(pair, {c: np.frombuffer(pair[f"found_{c}"], np.int64) for c in ("row", "id", "score")})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_pylist():
-                yield results(pair, visit(pair))
-
-    packs = "query_ids binary, versions binary, queries binary, home int, width int, floors binary"
-    begun = stored(asked.join(lists, ["block", "width"]).mapInArrow(
-        search_home, f"{packs}, found_row binary, found_id binary, found_score binary"), "searches")
-    # Each block of queries visits each other block of vectors.
-    visits = (begun.select("query_ids", "versions", "queries", "home", "width", "floors", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-              .filter("block <> home"))
+            for pack in batch.to_pylist():
+                yield results(pack, {c: np.frombuffer(pack[f"found_{c}"], np.int64) for c in ("row", "id", "score")})
+
+    def search(packs: pa.Table, visited: pa.Table) -> pa.Table:
+        block = visited.to_pylist()
+        return pa.Table.from_batches([results(pack, visit(pack, block[0])) for pack in packs.to_pylist() if block],
+                                     pa.schema([(c, pa.int64()) for c in ("query_id", "version", "id", "score")]))
+
+    home = ["block", "width"]
+    begun = stored(asked.groupBy(*home).cogroup(lists.groupBy(*home)).applyInArrow(
+        search_home, "query_ids binary, versions binary, queries binary, home int, width int, floors binary, "
+                     "found_row binary, found_id binary, found_score binary"), "searches")
+    # Each group of query packs visits each other block of vectors.  Packs are copied for every block and blocks for
+    # every group; as cogroups, the copies only meet in the tasks, and are never gathered for a broadcast.
+    cell = ["block", "width", "group"]
+    visits = (begun.select("query_ids", "versions", "queries", "home", "width", "floors", F.pmod("home", F.lit(groups)).alias("group"),
+                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).filter("block <> home"))
+    visited = lists.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     schema = "query_id bigint, version bigint, id bigint, score bigint"
-    found = (visits.join(lists, ["block", "width"]).repartition("block", "home").mapInArrow(search, schema)
+    found = (visits.groupBy(*cell).cogroup(visited.groupBy(*cell)).applyInArrow(search, schema)
              .union(begun.mapInArrow(found_at_home, schema)))
     best = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)

@@ -12,6 +12,7 @@ from logtally.llm.cap_filters import CAP, FEWEST, codewords, decode_filters, sim
 from logtally.llm.exact_topk import exact_top_k
 from logtally.llm.gated_network import _gradients, _pool, _run, new_network
 from logtally.llm.toxicity import score_toxicity, train_toxicity
+from tests.test_plans import plan
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 ODD = [(900, None, 1), (901, [None] + [0.1] * 15, 1), (902, [float("nan")] * 16, 1), (903, [0.0] * 16, 1), (904, [], 1),
@@ -96,6 +97,12 @@ def test_blocks_of_vectors_are_searched_like_one(spark, monkeypatch):
         assert sorted(parts) == sorted(r for r in whole if r["rank"] <= k) and len(parts) == 15 * k
 
 
+def test_no_copies_of_queries_or_vectors_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(exact_topk, "BLOCK_ROWS", 40)
+    vectors = spark.createDataFrame([(i, [float(i % 7), 1.0], 1) for i in range(300)], SCHEMA)
+    assert "Broadcast" not in plan(exact_top_k(vectors, F.col("vec_id") % 2 == 0, k=3))
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     net, x, there = new_network(3), rng.standard_normal((4, 5, 3)), np.ones((4, 5), bool)
