@@ -18,6 +18,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from logtally.plans import access_log, activity, jobs, notes, quality, records, totals_files, traffic_log
 from logtally.session import build_session
 
@@ -54,7 +56,8 @@ def available_queries() -> dict:
     return found
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in ``spark`` when given and else in a session built for it; returns the exit code."""
     parser = argparse.ArgumentParser(prog="logtally")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the queries")
@@ -82,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
     if args.command == "job":
-        spark = build_session(args.master)
+        spark = spark or build_session(args.master)
         if args.job == "word_count_dir":  # reads the folder itself and never replaces earlier output
             jobs.word_count_dir_job(spark, args.input, args.output)
         else:
@@ -91,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.query not in queries:
         print(f"unknown query {args.query!r}; see `python -m logtally list`", file=sys.stderr)
         return 2
-    spark = build_session(args.master)
+    spark = spark or build_session(args.master)
     result = queries[args.query](spark, args.folder)
     if args.command == "explain":
         result.explain("formatted")
